@@ -127,6 +127,11 @@ def preview(spark, source_dir):
 # ---- current cube ---------------------------------------------------------
 
 
+def current_generation(spark, source_dir):
+    """The current cube: per series and month, the row of the newest delivery."""
+    return _current(spark, source_dir)
+
+
 def current_clean(spark, source_dir):
     """The clean table of the current cube, in canonical order."""
     return _sorted(_clean(spark, source_dir))

@@ -74,7 +74,7 @@ def member_hierarchy(members: DataFrame) -> DataFrame:
     parent missing from the table, or a member already on the path.
     """
     nodes = members.select(
-        "dimension",
+        F.col("dimension").alias("node_dimension"),
         F.col("member_id").alias("node"),
         F.col("member_name").alias("node_name"),
         F.col("parent_member_id").alias("node_parent"),
@@ -93,9 +93,9 @@ def member_hierarchy(members: DataFrame) -> DataFrame:
     while True:
         stepped = state.join(
             nodes,
-            (state["dimension"] == nodes["dimension"]) & (state["next"] == nodes["node"]),
+            (F.col("dimension") == F.col("node_dimension")) & (F.col("next") == F.col("node")),
             "left",
-        ).drop(nodes["dimension"])
+        ).drop("node_dimension")
         can_move = (
             F.col("next").isNotNull() & F.col("node").isNotNull() & ~F.array_contains("visited", F.col("next"))
         )
