@@ -166,7 +166,20 @@ def late_first_releases(spark, source_dir):
 
 
 def quality_report(spark, source_dir):
-    """All gate metrics of the current clean table (the raising form is gates.enforce)."""
+    """All gate metrics of the current clean table.
+
+    Every gate is evaluated; then gates.QualityError is raised for the first failing
+    gate (nulls, duplicates, future dates, negatives) with the report attached.
+    Returns the report when every gate passes. Nothing is stored.
+    """
+    from genmart.plans.refresh import REPORT_SCHEMA
+
+    rows = gates.enforce(gates.quality_report(_clean(spark, source_dir)))
+    return spark.createDataFrame([tuple(r) for r in rows], REPORT_SCHEMA)
+
+
+def quality_metrics(spark, source_dir):
+    """The gate metrics of the current clean table as a report, without raising."""
     return gates.quality_report(_clean(spark, source_dir))
 
 
@@ -445,3 +458,90 @@ def unreviewed_negatives(spark, source_dir):
 
 def review_conflicts(spark, source_dir):
     return reviews.review_conflicts(read_table(spark, source_dir, "anomaly_reviews"))
+
+
+# ---- landing: archives, snapshots, CSV, refresh ----------------------------
+
+
+def archive_inventory(spark, source_dir):
+    """Members and sizes of every landed archive, flagging archives without data."""
+    from genmart.sources import archives as arch
+
+    return arch.archive_inventory(read_table(spark, source_dir, "landed_archives"))
+
+
+def ingest_archives(spark, source_dir):
+    """Parse the data member of every landed archive into text rows and store them.
+
+    Archives lacking the data member are logged and stored beside the rows; the
+    stored rows are returned.
+    """
+    import logging
+
+    from genmart.sources import archives as arch
+    from genmart.sources import store
+
+    landed = read_table(spark, source_dir, "landed_archives")
+    root = store_root(spark, "ingest_archives", source_dir)
+
+    def write(folder: str) -> None:
+        arch.archive_rows(landed).write.parquet(f"{folder}/data")
+        arch.archives_without_data(landed).write.parquet(f"{folder}/without_data")
+
+    folder = store.publish(spark, root, write)
+    without = spark.read.parquet(f"{folder}/without_data")
+    missing = [r.archive_id for r in without.limit(20).collect()]
+    if missing:
+        logging.getLogger(__name__).warning(
+            "archives without the data member %s: %s", arch.DATA_MEMBER, missing
+        )
+    return spark.read.parquet(f"{folder}/data")
+
+
+def raw_snapshot(spark, source_dir, force: bool = False):
+    """The stored snapshot of the raw table; taken once, replaced only when forced."""
+    from genmart.plans import refresh
+
+    root = store_root(spark, "raw_snapshot", source_dir)
+    return refresh.raw_snapshot(spark, _raw(spark, source_dir), root, force=force)
+
+
+def _clean_export_root(spark, source_dir):
+    return store_root(spark, "clean_csv", source_dir)
+
+
+def clean_csv_export(spark, source_dir):
+    """Write the clean table as CSV, replacing the earlier export; return it read back."""
+    from genmart.sources import feed_csv
+
+    raw = _raw(spark, source_dir)
+    cleaning.require_valid_months(raw)
+    folder = feed_csv.export_clean_csv(
+        spark, cleaning.clean_rows(raw), _clean_export_root(spark, source_dir)
+    )
+    return feed_csv.scan_clean_csv(spark, f"{folder}/data")
+
+
+def clean_csv_scan(spark, source_dir):
+    """Read the newest clean CSV export with its schema (exporting first if there is none)."""
+    from genmart.sources import feed_csv
+
+    path = feed_csv.latest_clean_export(spark, _clean_export_root(spark, source_dir))
+    if path is None:
+        return clean_csv_export(spark, source_dir)
+    return feed_csv.scan_clean_csv(spark, path)
+
+
+def run_refresh(spark, source_dir):
+    """Merge pending archives into the stored history, gate the current clean table,
+    and load the star only if every gate passes; returns the quality report."""
+    from genmart.plans import refresh
+
+    return refresh.run_refresh(
+        spark,
+        _raw(spark, source_dir),
+        read_table(spark, source_dir, "landed_archives"),
+        store_root(spark, "history", source_dir),
+        store_root(spark, "refreshed_star", source_dir),
+        as_of=DEFAULT_SPEC.as_of,
+    )
