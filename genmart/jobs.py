@@ -545,3 +545,47 @@ def run_refresh(spark, source_dir):
         store_root(spark, "refreshed_star", source_dir),
         as_of=DEFAULT_SPEC.as_of,
     )
+
+
+# ---- streams --------------------------------------------------------------
+
+
+def _raw_path(source_dir):
+    from genmart.session import table_path
+
+    return table_path(source_dir, "generation_raw")
+
+
+def stream_ingest_raw(spark, source_dir):
+    """generation_raw ingested as a stream into a stored raw table, exactly once."""
+    from genmart.streaming import feeds
+
+    return feeds.ingest_raw(spark, _raw_path(source_dir), store_root(spark, "stream_raw", source_dir))
+
+
+def stream_current_upsert(spark, source_dir):
+    """The current cube kept up to date by upserts as the raw table streams in."""
+    from genmart.streaming import feeds
+
+    return feeds.upsert_current(spark, _raw_path(source_dir), store_root(spark, "stream_current", source_dir))
+
+
+def stream_landing_windows(spark, source_dir):
+    """Rows, deliveries and series landed per UTC day, over the raw stream."""
+    from genmart.streaming import feeds
+
+    return feeds.landing_windows(spark, _raw_path(source_dir), store_root(spark, "stream_landing", source_dir))
+
+
+def stream_gate_metrics(spark, source_dir):
+    """Row-level quality counts per delivery, over the raw stream."""
+    from genmart.streaming import feeds
+
+    return feeds.gate_metrics(spark, _raw_path(source_dir), store_root(spark, "stream_gates", source_dir))
+
+
+def stream_revision_alerts(spark, source_dir):
+    """Revisions that move a published value by more than ten percent, over the raw stream."""
+    from genmart.streaming import feeds
+
+    return feeds.revision_alerts(spark, _raw_path(source_dir), store_root(spark, "stream_alerts", source_dir))
