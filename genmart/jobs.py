@@ -589,3 +589,12 @@ def stream_revision_alerts(spark, source_dir):
     from genmart.streaming import feeds
 
     return feeds.revision_alerts(spark, _raw_path(source_dir), store_root(spark, "stream_alerts", source_dir))
+
+
+def anomaly_verdict_classifier(spark, source_dir):
+    """Unreviewed net-negative values scored by a model learnt from analyst verdicts."""
+    from genmart.operators import verdicts
+
+    return verdicts.score_unreviewed(
+        _clean(spark, source_dir), read_table(spark, source_dir, "anomaly_reviews")
+    )
