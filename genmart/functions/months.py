@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Four-digit year, hyphen, month 1 to 12 with or without a leading zero.
-MONTH_PATTERN = r"^([0-9]{4})-(0?[1-9]|1[0-2])$"
+# Four-digit year, hyphen, month 1 to 12 with or without a leading zero; \z is the
+# very end of the text (a trailing line break does not match).
+MONTH_PATTERN = r"^([0-9]{4})-(0?[1-9]|1[0-2])\z"
 
 MICROS_PER_DAY = 86_400_000_000
 

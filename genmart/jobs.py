@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,7 +93,15 @@ def clean_generation(spark, source_dir):
     from genmart.sources import store
 
     folder = store.publish_table(spark, root, _sorted(rows))
-    return _sorted(spark.read.parquet(f"{folder}/data"))
+    stored = spark.read.parquet(f"{folder}/data")
+    counts = cleaning.drop_missing_counts(cleaning.remove_rollups(cleaning.select_rename(raw))).first()
+    logging.getLogger(__name__).info(
+        "clean_generation: %d rows after totals removed, %d dropped for a missing measure, %d kept",
+        counts.rows_in,
+        counts.rows_dropped,
+        counts.rows_out,
+    )
+    return _sorted(stored)
 
 
 def canonical_sort(spark, source_dir):
@@ -128,8 +137,15 @@ def preview(spark, source_dir):
 
 
 def current_generation(spark, source_dir):
-    """The current cube: per series and month, the row of the newest delivery."""
-    return _current(spark, source_dir)
+    """The current cube: per series and month, the row of the newest delivery.
+
+    Upserted into the stored current table, which is returned.
+    """
+    from genmart.plans import refresh
+
+    return refresh.upsert_current_table(
+        spark, _raw(spark, source_dir), store_root(spark, "current", source_dir)
+    )
 
 
 def current_clean(spark, source_dir):

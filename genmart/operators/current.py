@@ -50,14 +50,14 @@ def _payload() -> Column:
         "status",
         "delivery_id",
         "landed_at",
+        "line_no",
     )
 
 
-def current_generation(raw: DataFrame, at: dt.datetime | None = None) -> DataFrame:
-    """One row per vector and month: the newest delivered row, NaN as null.
+def current_rows(raw: DataFrame, at: dt.datetime | None = None) -> DataFrame:
+    """Per vector and month, the newest delivered row with its line_no, NaN as null.
 
-    With `at`, only rows landed at or before that instant count, giving the cube as
-    it was known then.
+    With `at`, only rows landed at or before that instant count.
     """
     rows = with_month(raw)
     if at is not None:
@@ -75,9 +75,33 @@ def current_generation(raw: DataFrame, at: dt.datetime | None = None) -> DataFra
         "row.status",
         "row.delivery_id",
         "row.landed_at",
+        "row.line_no",
+    )
+
+
+def merge_current(rows: DataFrame) -> DataFrame:
+    """Collapse current rows (with line_no) from several sources to one per vector and month.
+
+    The newest row wins whatever the order of the inputs, so merging the same rows
+    again, or an older delivery after a newer one, changes nothing.
+    """
+    payload = F.struct(*[c for c in (*CURRENT_COLUMNS, "line_no") if c not in ("vector", "month")])
+    return (
+        rows.groupBy("vector", "month")
+        .agg(F.max_by(payload, delivery_order()).alias("row"))
+        .select("vector", "month", "row.*")
     )
 
 
+def current_generation(raw: DataFrame, at: dt.datetime | None = None) -> DataFrame:
+    """One row per vector and month: the newest delivered row, NaN as null.
+
+    With `at`, only rows landed at or before that instant count, giving the cube as
+    it was known then.
+    """
+    return current_rows(raw, at).select(*CURRENT_COLUMNS)
+
+
 def clean_from_current(current: DataFrame, spec: Spec = DEFAULT_SPEC) -> DataFrame:
     """Detail rows of the current cube with a measure, in the clean table's columns."""
     return current.where(

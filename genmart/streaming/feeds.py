@@ -99,26 +99,6 @@ _WINNER_SCHEMA = T.StructType(
 )
 
 
-def _batch_winners(batch: DataFrame) -> DataFrame:
-    """Per series month of one micro-batch, its newest row (with line_no for ordering)."""
-    rows = current.with_month(batch)
-    payload = F.struct(
-        "geo",
-        "producer_class",
-        F.col("generation_type").alias("source"),
-        nan_to_null("value_mwh").alias("value_mwh"),
-        "status",
-        "delivery_id",
-        "landed_at",
-        "line_no",
-    )
-    return (
-        rows.groupBy("vector", "month")
-        .agg(F.max_by(payload, current.delivery_order()).alias("row"))
-        .select("vector", "month", "row.*")
-    )
-
-
 def upsert_current(spark: SparkSession, raw_path: str, root: str) -> DataFrame:
     """Keep the current cube at `root` up to date from the raw stream; return it.
 
@@ -129,20 +109,12 @@ def upsert_current(spark: SparkSession, raw_path: str, root: str) -> DataFrame:
     """
     folder = f"{root}/changes"
     stream = raw_stream(spark, raw_path)
-    writer = stream.writeStream.foreachBatch(_batch_writer(folder, lambda b: {"winners": _batch_winners(b)}))
-    drain(writer, f"{root}/_progress")
-    return current_from_changes(_read_batches(spark, folder, "winners", _WINNER_SCHEMA))
-
-
-def current_from_changes(changes: DataFrame) -> DataFrame:
-    """Collapse upserted rows to one row per series month: the newest delivery wins."""
-    payload = F.struct(*[c for c in current.CURRENT_COLUMNS if c not in ("vector", "month")])
-    return (
-        changes.groupBy("vector", "month")
-        .agg(F.max_by(payload, current.delivery_order()).alias("row"))
-        .select("vector", "month", "row.*")
-        .select(*current.CURRENT_COLUMNS)
+    writer = stream.writeStream.foreachBatch(
+        _batch_writer(folder, lambda b: {"winners": current.current_rows(b)})
     )
+    drain(writer, f"{root}/_progress")
+    changes = _read_batches(spark, folder, "winners", _WINNER_SCHEMA)
+    return current.merge_current(changes).select(*current.CURRENT_COLUMNS)
 
 
 # ---- landing activity per day ---------------------------------------------
