@@ -359,6 +359,11 @@ def rollup_reconciliation(spark, source_dir):
     return rollups.rollup_reconciliation(_current(spark, source_dir))
 
 
+def producer_class_split(spark, source_dir):
+    """Yearly generation per area and type split into utility and industrial producers."""
+    return rollups.producer_class_split(_current(spark, source_dir))
+
+
 def non_combustible_share(spark, source_dir):
     return rollups.non_combustible_share(
         _clean(spark, source_dir), read_table(spark, source_dir, "cube_members")

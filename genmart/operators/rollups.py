@@ -129,3 +129,36 @@ def parent_area_totals(clean: DataFrame, geographies: DataFrame) -> DataFrame:
         F.sum("generation_mwh").alias("generation_mwh"),
         F.count_distinct("member_id").alias("n_areas"),
     )
+
+
+def producer_class_split(current: DataFrame, spec: Spec = DEFAULT_SPEC) -> DataFrame:
+    """Yearly MWh per area and type split into utility and industrial producers.
+
+    The split sits beside the published all-classes figure, so the difference shows
+    where the two classes do not add up to their total. Areas only (the national
+    total is left out), individual types only, values without a measure ignored.
+    One grouped aggregate with conditional sums: a single shuffle on the keys.
+    """
+    v = F.col("value_mwh")
+    cls = F.col("producer_class")
+    rows = current.where(
+        F.col("geo").isNotNull()
+        & ~F.col("geo").eqNullSafe(F.lit(spec.national_label))
+        & F.col("source").isNotNull()
+        & not_source_total("source", spec)
+    )
+    yearly = rows.groupBy(F.col("geo").alias("region"), "source", F.year("month").alias("year")).agg(
+        F.sum(F.when(cls == F.lit(spec.utility_label), v)).alias("utility_mwh"),
+        F.sum(F.when(cls == F.lit(spec.industrial_label), v)).alias("industrial_mwh"),
+        F.sum(F.when(cls == F.lit(spec.producer_total_label), v)).alias("all_classes_mwh"),
+    )
+    classes = F.coalesce(F.col("utility_mwh"), F.lit(0.0)) + F.coalesce(F.col("industrial_mwh"), F.lit(0.0))
+    return yearly.select(
+        "region",
+        "source",
+        "year",
+        "utility_mwh",
+        "industrial_mwh",
+        "all_classes_mwh",
+        (F.col("all_classes_mwh") - classes).alias("difference"),
+    )

@@ -72,6 +72,8 @@ class Spec:
     national_label: str = "Canada"
     source_total_prefix: str = "Total"
     producer_total_label: str = "Total all classes of electricity producer"
+    utility_label: str = "Utility producers"
+    industrial_label: str = "Industrial producers"
     all_types_label: str = "Total all types of electricity generation"
     non_combustible_label: str = "Total non-combustible generation"
     anomaly_threshold_mwh: float = -150000.0
