@@ -2,16 +2,18 @@
 
 Revised figures arrive as new deliveries, never as edits, so the published value of
 a series (vector) for a month is the one of the newest delivery: greatest landed_at,
-then delivery_id, then line_no. This is a plain grouped max_by, so exact repeats
-collapse map-side (partial aggregation) before the shuffle, and a series with very
-many re-deliveries never needs its rows together in one task.
+then delivery_id, then line_no. The newest row is picked with a row_number() = 1
+filter, which Spark plans as a partial group limit before the shuffle and a final
+one after it: each map task sends at most one row per series month, so exact
+repeats and re-deliveries collapse before they move, and a series with very many
+re-deliveries never needs its rows together in one task.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from genmart.functions.months import parse_month
@@ -41,17 +43,12 @@ def with_month(raw: DataFrame) -> DataFrame:
     return raw.withColumn("month", parse_month("ref_date")).where(F.col("month").isNotNull())
 
 
-def _payload() -> Column:
-    return F.struct(
-        "geo",
-        "producer_class",
-        F.col("generation_type").alias("source"),
-        "value_mwh",
-        "status",
-        "delivery_id",
-        "landed_at",
-        "line_no",
+def newest_per_key(rows: DataFrame, keys: tuple[str, ...] = ("vector", "month")) -> DataFrame:
+    """The newest row (landed_at, delivery_id, line_no) of every key."""
+    order = Window.partitionBy(*keys).orderBy(
+        F.desc("landed_at"), F.desc("delivery_id"), F.desc("line_no")
     )
+    return rows.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def current_rows(raw: DataFrame, at: dt.datetime | None = None) -> DataFrame:
@@ -62,21 +59,19 @@ def current_rows(raw: DataFrame, at: dt.datetime | None = None) -> DataFrame:
     rows = with_month(raw)
     if at is not None:
         rows = rows.where(F.col("landed_at") <= F.lit(at))
-    latest = rows.groupBy("vector", "month").agg(
-        F.max_by(_payload(), delivery_order()).alias("row")
-    )
-    return latest.select(
+    rows = rows.select(
         "vector",
         "month",
-        "row.geo",
-        "row.producer_class",
-        "row.source",
-        nan_to_null("row.value_mwh").alias("value_mwh"),
-        "row.status",
-        "row.delivery_id",
-        "row.landed_at",
-        "row.line_no",
+        "geo",
+        "producer_class",
+        F.col("generation_type").alias("source"),
+        "value_mwh",
+        "status",
+        "delivery_id",
+        "landed_at",
+        "line_no",
     )
+    return newest_per_key(rows).withColumn("value_mwh", nan_to_null("value_mwh"))
 
 
 def merge_current(rows: DataFrame) -> DataFrame:
@@ -85,12 +80,7 @@ def merge_current(rows: DataFrame) -> DataFrame:
     The newest row wins whatever the order of the inputs, so merging the same rows
     again, or an older delivery after a newer one, changes nothing.
     """
-    payload = F.struct(*[c for c in (*CURRENT_COLUMNS, "line_no") if c not in ("vector", "month")])
-    return (
-        rows.groupBy("vector", "month")
-        .agg(F.max_by(payload, delivery_order()).alias("row"))
-        .select("vector", "month", "row.*")
-    )
+    return newest_per_key(rows.select(*CURRENT_COLUMNS, "line_no"))
 
 
 def current_generation(raw: DataFrame, at: dt.datetime | None = None) -> DataFrame:
