@@ -85,23 +85,33 @@ def drop_missing(spark, source_dir):
 
 
 def clean_generation(spark, source_dir):
-    """The clean long table of all raw rows; stored, and returned in canonical order."""
-    raw = _raw(spark, source_dir)
-    cleaning.require_valid_months(raw)
-    rows = cleaning.clean_rows(raw)
-    root = store_root(spark, "clean_generation", source_dir)
+    """The clean long table of all raw rows; stored, and returned in canonical order.
+
+    One pass over the raw table writes the rows and, through observations, checks
+    every month text and counts the rows dropped for a missing measure. A bad month
+    raises MonthFormatError before the new version is committed, so readers keep
+    the previous clean table.
+    """
     from genmart.sources import store
 
-    folder = store.publish_table(spark, root, _sorted(rows))
-    stored = spark.read.parquet(f"{folder}/data")
-    counts = cleaning.drop_missing_counts(cleaning.remove_rollups(cleaning.select_rename(raw))).first()
+    rows, months, kept = cleaning.observed_clean_rows(_raw(spark, source_dir))
+    root = store_root(spark, "clean_generation", source_dir)
+
+    def write(folder: str) -> None:
+        rows.write.parquet(f"{folder}/data")
+        bad = months.get["bad_months"]
+        if bad:
+            raise cleaning.MonthFormatError(f"{bad} raw rows have reference months that are not YYYY-MM")
+
+    folder = store.publish(spark, root, write)
+    counts = kept.get
     logging.getLogger(__name__).info(
         "clean_generation: %d rows after totals removed, %d dropped for a missing measure, %d kept",
-        counts.rows_in,
-        counts.rows_dropped,
-        counts.rows_out,
+        counts["rows_in"],
+        counts["rows_dropped"],
+        counts["rows_in"] - counts["rows_dropped"],
     )
-    return _sorted(stored)
+    return _sorted(spark.read.parquet(f"{folder}/data"))
 
 
 def canonical_sort(spark, source_dir):

@@ -11,14 +11,20 @@ from genmart.operators.current import delivery_order, with_month
 
 
 def revision_history(raw: DataFrame) -> DataFrame:
-    """Per vector and month: deliveries, first and latest value and landing, revised flag."""
+    """Per vector and month: deliveries, first and latest value and landing, revised flag.
+
+    The distinct deliveries and values of one series month are few (at most one per
+    delivery of the feed), so they are counted as set sizes: one hash aggregate with
+    map-side partial sets, instead of the row expansion that two exact distinct
+    counts in one aggregate would need. Adding 0.0 makes -0.0 and 0.0 one value.
+    """
     rows = with_month(raw).withColumn("value", nan_to_null("value_mwh"))
     order = delivery_order()
     agg = rows.groupBy("vector", "month").agg(
-        F.count_distinct("delivery_id").alias("n_deliveries"),
+        F.size(F.collect_set("delivery_id")).cast("bigint").alias("n_deliveries"),
         F.min_by(F.struct("value"), order).alias("first"),
         F.max_by(F.struct("value"), order).alias("latest"),
-        F.count_distinct("value").alias("n_values"),
+        F.size(F.collect_set(F.col("value") + F.lit(0.0))).cast("bigint").alias("n_values"),
         F.min("landed_at").alias("first_landed"),
         F.max("landed_at").alias("latest_landed"),
     )

@@ -88,3 +88,15 @@ def test_select_rename_keeps_nan_and_text(spark):
     row = cleaning.select_rename(raw).first()
     assert row.date == "2019-3" and row.region == "Québec " and row.source == " wind"
     assert math.isnan(row.generation_mwh)
+
+
+def test_observed_clean_rows_count_while_writing(spark, tmp_path):
+    rows = [
+        raw_row("2020-01", "Ontario", "Wind turbine", 1.0),
+        raw_row("2020-02", "Ontario", "Wind turbine", None),
+        raw_row("2020-13", "Canada", "Wind turbine", 1.0),
+    ]
+    clean, months, kept = cleaning.observed_clean_rows(raw_frame(spark, rows))
+    clean.write.parquet(str(tmp_path / "clean"))
+    assert months.get["bad_months"] == 1
+    assert (kept.get["rows_in"], kept.get["rows_dropped"]) == (2, 1)
