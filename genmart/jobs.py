@@ -87,30 +87,26 @@ def drop_missing(spark, source_dir):
 def clean_generation(spark, source_dir):
     """The clean long table of all raw rows; stored, and returned in canonical order.
 
-    One pass over the raw table writes the rows and, through observations, checks
-    every month text and counts the rows dropped for a missing measure. A bad month
-    raises MonthFormatError before the new version is committed, so readers keep
-    the previous clean table.
+    One aggregate pass checks every month text (raising MonthFormatError before
+    anything is written) and counts the rows dropped for a missing measure; a
+    second pass writes the rows as a new version of the stored table.
     """
     from genmart.sources import store
 
-    rows, months, kept = cleaning.observed_clean_rows(_raw(spark, source_dir))
-    root = store_root(spark, "clean_generation", source_dir)
-
-    def write(folder: str) -> None:
-        rows.write.parquet(f"{folder}/data")
-        bad = months.get["bad_months"]
-        if bad:
-            raise cleaning.MonthFormatError(f"{bad} raw rows have reference months that are not YYYY-MM")
-
-    folder = store.publish(spark, root, write)
-    counts = kept.get
+    raw = _raw(spark, source_dir)
+    stats = cleaning.clean_stats(raw).first()
+    if stats.bad_months:
+        raise cleaning.MonthFormatError(
+            f"{stats.bad_months} raw rows have reference months that are not YYYY-MM"
+        )
     logging.getLogger(__name__).info(
         "clean_generation: %d rows after totals removed, %d dropped for a missing measure, %d kept",
-        counts["rows_in"],
-        counts["rows_dropped"],
-        counts["rows_in"] - counts["rows_dropped"],
+        stats.rows_in,
+        stats.rows_dropped,
+        stats.rows_in - stats.rows_dropped,
     )
+    root = store_root(spark, "clean_generation", source_dir)
+    folder = store.publish_table(spark, root, cleaning.clean_rows(raw))
     return _sorted(spark.read.parquet(f"{folder}/data"))
 
 

@@ -9,7 +9,7 @@ re-encoded labels are distinct members and surface in the audits instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genmart.functions.months import is_valid_month, parse_month
@@ -88,25 +88,15 @@ def clean_rows(raw: DataFrame, spec: Spec = DEFAULT_SPEC) -> DataFrame:
     return kept.select(*CLEAN_COLUMNS)
 
 
-def observed_clean_rows(raw: DataFrame, spec: Spec = DEFAULT_SPEC) -> tuple[DataFrame, Observation, Observation]:
-    """Clean rows, plus observations filled in by whichever action computes them.
-
-    The first observation counts malformed months over every raw row (filters do
-    not move below an observation, so rows later removed are counted too); the
-    second counts the rows left after the totals are removed and those with a
-    missing measure. Writing the rows therefore validates and reports in the same
-    single pass over the raw table.
-    """
-    months = Observation("raw_months")
-    kept = Observation("rollups_kept")
-    checked = raw.observe(months, F.count_if(~is_valid_month("ref_date")).alias("bad_months"))
-    renamed = select_rename(checked, spec).withColumn("date", parse_month("date"))
-    rolled = remove_rollups(renamed, spec).observe(
-        kept,
-        F.count(F.lit(1)).alias("rows_in"),
-        F.count_if(is_missing("generation_mwh")).alias("rows_dropped"),
+def clean_stats(raw: DataFrame, spec: Spec = DEFAULT_SPEC) -> DataFrame:
+    """One row from one pass over the raw table: malformed months over every row,
+    rows left after the totals are removed, and those with a missing measure."""
+    kept = keeps_detail_level("geo", "generation_type", "producer_class", spec)
+    return raw.agg(
+        F.count_if(~is_valid_month("ref_date")).alias("bad_months"),
+        F.count_if(kept).alias("rows_in"),
+        F.count_if(kept & is_missing("value_mwh")).alias("rows_dropped"),
     )
-    return drop_missing(rolled).select(*CLEAN_COLUMNS), months, kept
 
 
 def clean_generation(raw: DataFrame, spec: Spec = DEFAULT_SPEC) -> DataFrame:

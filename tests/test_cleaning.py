@@ -90,13 +90,11 @@ def test_select_rename_keeps_nan_and_text(spark):
     assert math.isnan(row.generation_mwh)
 
 
-def test_observed_clean_rows_count_while_writing(spark, tmp_path):
+def test_clean_stats_count_bad_months_in_removed_rows(spark):
     rows = [
         raw_row("2020-01", "Ontario", "Wind turbine", 1.0),
         raw_row("2020-02", "Ontario", "Wind turbine", None),
         raw_row("2020-13", "Canada", "Wind turbine", 1.0),
     ]
-    clean, months, kept = cleaning.observed_clean_rows(raw_frame(spark, rows))
-    clean.write.parquet(str(tmp_path / "clean"))
-    assert months.get["bad_months"] == 1
-    assert (kept.get["rows_in"], kept.get["rows_dropped"]) == (2, 1)
+    stats = cleaning.clean_stats(raw_frame(spark, rows)).first()
+    assert (stats.bad_months, stats.rows_in, stats.rows_dropped) == (1, 2, 1)
