@@ -124,11 +124,16 @@ def canonical_sort(spark, source_dir):
 
 
 def preview(spark, source_dir):
-    """First five rows of the current clean table in canonical order."""
-    top = _sorted(_clean(spark, source_dir)).limit(5)
+    """First five rows of the current clean table in canonical order.
+
+    Vector and value break ties, so the same rows come back on every run. The
+    sort with a limit plans as a per-task top five merged in one task.
+    """
+    order = cleaning.canonical_order() + cleaning.canonical_tiebreak()
+    top = _clean(spark, source_dir).orderBy(*order).limit(5)
     from pyspark.sql import Window
 
-    w = Window.orderBy(*cleaning.canonical_order())
+    w = Window.orderBy(*order)
     return top.select(
         (F.row_number().over(w) - 1).cast("bigint").alias("position"),
         "date",
