@@ -1,9 +1,11 @@
 """Dense 0-based positions in a global order, computed without a single-task window.
 
 A window ordered over the whole table moves every row into one task. Instead the
-rows are range-partitioned on the order, numbered inside each partition, and shifted
-by the row counts of the partitions before them. Only one count per partition
-reaches the driver-side plan (as a broadcast of at most numPartitions rows).
+rows are range-partitioned on the order and sorted inside each partition, which
+numbers them locally with no further shuffle; each row is then shifted by the row
+counts of the partitions before it. The numbered rows are stored once (a reliable
+checkpoint in the session's checkpoint folder), so the counts and the rows come
+from the same partitions. Only one count per partition is broadcast.
 """
 
 from __future__ import annotations
@@ -11,6 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from genmart.session import materialize
+
+# monotonically_increasing_id keeps the row's index within its partition in the
+# low 33 bits and the partition index above them.
+_ROW_IN_PARTITION_MASK = (1 << 33) - 1
+
 
 def dense_positions(
     df: DataFrame,
@@ -22,15 +30,18 @@ def dense_positions(
 
     `order` holds sort expressions (e.g. F.asc_nulls_last("region")). Range
     partitioning spreads equal-width slices of the order over tasks, so no task
-    holds more than its slice; the partition offsets are a tiny broadcast table.
+    holds more than its slice; the partition offsets are a broadcast of at most
+    `partitions` rows.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1
+    local = materialize(
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_IN_PARTITION_MASK)))
     )
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
         F.coalesce(
