@@ -45,4 +45,5 @@ def components(links: DataFrame) -> DataFrame:
         # Every smaller neighbour hangs on the smallest one, and so does the node itself.
         smaller = larger.join(least, "node").where("to != least").select(F.col("to").alias("node"), F.col("least").alias("to"))
         edges = checkpointed(smaller.unionByName(least.withColumnRenamed("least", "to")).distinct())
-    return edges.select("node", F.col("to").alias("component"))
+    smallest = edges.select(F.col("to").alias("node"), F.col("to").alias("component")).distinct()
+    return edges.withColumnRenamed("to", "component").unionByName(smallest)

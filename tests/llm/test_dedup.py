@@ -55,8 +55,7 @@ def test_exact_duplicates_keep_the_largest_id(spark):
 def test_components_connect_chains(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(20)] + [(40, 30), (50, 50), (30, 31), (31, 30)], "a long, b long")
     expected = {k: 0 for k in range(21)} | {30: 30, 31: 30, 40: 30}
-    found = {x.node: x.component for x in components(links).collect()}
-    assert {k: found.get(k, k) for k in expected} == expected and 50 not in found
+    assert sorted(map(tuple, components(links).collect())) == sorted(expected.items())
 
 
 def brute_force_groups(rows, width, percent):
