@@ -102,6 +102,19 @@ def first_tokens(tokens: np.ndarray, percent: int, order: int) -> np.ndarray:
     return np.partition(other, count - 1)[:count]
 
 
+def family_keys(tokens: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of which two similar sets share one: their first tokens, each with a class of set sizes.
+
+    A set counts in its own class and in those that a similar, larger set may be in. Documents that
+    share a passage but differ in length so stay apart.
+    """
+    firsts = first_tokens(tokens, percent, 0)
+    if not len(firsts):
+        return firsts
+    size_class = np.floor(np.log([len(tokens), len(tokens) * 100 / percent]) / (2 * np.log(100 / percent)) + 1e-9).astype(np.int64)
+    return np.concatenate([words.mixed(firsts + np.uint64(k + 1)) for k in range(size_class[0], size_class[1] + 1)])
+
+
 def set_hash(tokens: np.ndarray) -> int | None:
     """A signed 64-bit hash of a set, whatever the order of its tokens; None for an empty set."""
     return int(words.mixed(tokens * np.uint64(2654435769)).sum(dtype=np.uint64).view(np.int64)) if len(tokens) else None
@@ -127,7 +140,7 @@ def ngram_groups(documents: DataFrame, *, width: int = 5, percent: int = 80, ord
             for tokens, known in zip(shared.value.sets(batch.column("text")), batch.column("doc_id").is_valid().to_pylist(), strict=True):
                 sizes.append(len(tokens))
                 nodes.append(set_hash(tokens) if known else None)
-                keys.append(first_tokens(tokens, percent, 0).view(np.int64))
+                keys.append(family_keys(tokens, percent).view(np.int64))
             keys = pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)]).astype(np.int32), np.concatenate([np.zeros(0, np.int64), *keys]))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), keys], ["doc_id", "n_shingles", "node", "keys"])
 
