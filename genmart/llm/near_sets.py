@@ -7,7 +7,7 @@ family block by block and returns enough links to connect all that are similar,
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +18,6 @@ from genmart.llm.components import checkpointed, components
 
 #: A block of a family holds about this many hashes and sets; two blocks are in memory at once.
 BLOCK_HASHES, BLOCK_SETS = 400_000, 512
-_COLUMNS_AT_ONCE = 4096
-
-#: Picks from a set's hashes some of which any similar set must pick one as well.
-Filter = Callable[[np.ndarray], np.ndarray]
 
 
 def families(keys: DataFrame) -> DataFrame:
@@ -34,16 +30,16 @@ def families(keys: DataFrame) -> DataFrame:
     return components(keys.join(first.drop("last"), "key").where("node != first").select("node", "first"))
 
 
-def similar_links(sets: DataFrame, percent: int, filters: Sequence[Filter] = ()) -> DataFrame:
+def similar_links(sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect the nodes whose sets are similar, from rows of (node, family, hashes).
 
-    Two sets are similar when 100 * intersection >= percent * union. `hashes` holds a set's sorted
-    64-bit hashes as bytes. Nodes of one family are connected by the result exactly when a chain of
-    similar sets connects them; links inside a chain that is already connected may be left out.
-    Only pairs that pass every one of `filters` have their whole sets compared.
+    Two sets are similar when 100 * intersection >= percent * union. `hashes` holds a set's distinct
+    64-bit hashes as bytes, one at least. Nodes of one family are connected by the result exactly
+    when a chain of similar sets connects them; links inside a chain that is already connected may
+    be left out.
 
     A family of one block is compared within the block. In a larger one each block is compared
-    with itself and the first; whatever that doesn't connect with the family's largest group is
+    together with the first; whatever that doesn't connect with the family's largest group is
     then compared with every block. Of two similar sets in different groups, one is outside the
     largest, so no link between groups is missed.
     """
@@ -57,19 +53,20 @@ def similar_links(sets: DataFrame, percent: int, filters: Sequence[Filter] = ())
     alone = packed.where("blocks = 1").select("members", F.lit(None).cast(packed.schema["members"].dataType).alias("others"))
     large = packed.where("blocks > 1").drop("blocks")
     first = large.where("block = 0").select("family", F.col("members").alias("others"))
-    links = _compared(alone.unionByName(large.join(first, "family", "left").select("members", "others")), percent, filters)
+    own = large.join(first, "family", "left").select("members", F.when(F.col("block") > 0, F.col("others")).alias("others"))
+    links = checkpointed(_compared(alone.unionByName(own), percent, all_members=False))
     if large.isEmpty():
         return links
 
-    links = checkpointed(links)
-    nodes = large.select("family", F.explode("members.node").alias("node"))
+    nodes = large.select("family", "block", F.explode("members.node").alias("node"))
     groups = nodes.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = groups.groupBy("family", "component").count()
     largest = sizes.groupBy("family").agg(F.max(F.struct("count", "component")).alias("largest"))
-    outside = groups.join(largest, "family").where("component != largest.component").select("family", "node")
-    outside = outside.join(placed.drop("family"), "node").select("family", "blocks", block, "node", "hashes")
-    rest = _packed(outside).select("family", "members").join(large.select("family", F.col("members").alias("others")), "family")
-    return links.unionByName(_compared(rest, percent, filters))
+    outside = groups.join(largest, "family").where("component != largest.component")
+    outside = outside.groupBy("family", "block").agg(F.collect_set("node").alias("chosen"))
+    chosen = F.filter("members", lambda x: F.array_contains("chosen", x["node"])).alias("members")
+    rest = large.join(outside, ["family", "block"]).select("family", chosen)
+    return links.unionByName(_compared(rest.join(large.select("family", F.col("members").alias("others")), "family"), percent, all_members=True))
 
 
 def _packed(rows: DataFrame) -> DataFrame:
@@ -77,96 +74,59 @@ def _packed(rows: DataFrame) -> DataFrame:
     return rows.groupBy("family", "blocks", "block").agg(members)
 
 
-def _compared(blocks: DataFrame, percent: int, filters: Sequence[Filter]) -> DataFrame:
+def _compared(blocks: DataFrame, percent: int, *, all_members: bool) -> DataFrame:
+    """Links between the sets of `members` and `others`; with `all_members` each member is held against every set."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.zeros((0, 2), np.int64)]
             for row in range(len(batch)):
-                members, others = (_sets(batch.column(k)[row]) for k in ("members", "others"))
-                found.append(_forest(*members, *members, percent, filters))
-                if others is not None:
-                    found.append(_forest(*members, *others, percent, filters))
-            a, b = np.concatenate(found).T
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+                nodes, sets = _sets(batch.column("members")[row])
+                count = len(nodes) if all_members else 0
+                if batch.column("others")[row].is_valid:
+                    more = _sets(batch.column("others")[row])
+                    nodes, sets = np.concatenate([nodes, more[0]]), sets + more[1]
+                a, b = connecting_links(sets, percent, count).T
+                yield pa.RecordBatch.from_arrays([pa.array(nodes[a]), pa.array(nodes[b])], ["a", "b"])
 
-    return blocks.mapInArrow(compare, "a long, b long")
+    return blocks.select("members", "others").mapInArrow(compare, "a long, b long")
 
 
-def _sets(members: pa.ListScalar) -> tuple[np.ndarray, list[np.ndarray]] | None:
-    if not members.is_valid:
-        return None
+def _sets(members: pa.ListScalar) -> tuple[np.ndarray, list[np.ndarray]]:
     nodes, hashes = members.values.flatten()
     return nodes.to_numpy(zero_copy_only=False), [np.frombuffer(x.as_buffer(), np.uint64) for x in hashes]
 
 
-def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """How many hashes each set on the left shares with each on the right."""
-    (a, a_row), (b, b_row) = (
-        (np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])) for sets in (left, right)
-    )
-    if left is right:
-        values, counts = np.unique(a, return_counts=True)
-        common = values[counts > 1]
+def connecting_links(sets: list[np.ndarray], percent: int, count: int = 0) -> np.ndarray:
+    """Links between similar sets, by their places, as few as connect them.
+
+    With a `count`, only links of the first `count` sets with any others are looked for.
+    """
+    sizes = np.array([len(x) for x in sets])
+    starts = np.cumsum(sizes) - sizes
+    values, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    group, seen, links = np.arange(len(sets)), np.zeros(len(sets), bool), []
+
+    def compare(k: int) -> None:
+        """Join the groups of all sets similar to this one."""
+        own = np.zeros(len(values), np.int32)
+        own[codes[starts[k] : starts[k] + sizes[k]]] = 1
+        shared = np.add.reduceat(own[codes], starts)
+        similar = np.flatnonzero(100 * shared.astype(np.int64) >= percent * (sizes + sizes[k] - shared))
+        joined, first = np.unique(group[similar], return_index=True)
+        links.extend((k, j) for j in similar[first] if group[j] != group[k])
+        group[np.isin(group, joined)] = group[k]
+        seen[k] = True
+
+    if count:
+        for k in range(count):
+            compare(k)
     else:
-        common = np.intersect1d(a, b)
-    counts = np.zeros((len(left), len(right)), np.float32)
-    if not len(common):
-        return counts
-    sides = []
-    for values, rows in ((a, a_row), (b, b_row)):
-        column = np.minimum(np.searchsorted(common, values), len(common) - 1)
-        known = common[column] == values
-        column, rows = column[known], rows[known]
-        order = np.argsort(column, kind="stable")
-        sides.append((column[order], rows[order]))
-    for begin in range(0, len(common), _COLUMNS_AT_ONCE):
-        width = min(_COLUMNS_AT_ONCE, len(common) - begin)
-        parts = []
-        for (column, rows), n in zip(sides, counts.shape, strict=True):
-            part = slice(*np.searchsorted(column, (begin, begin + width)))
-            dense = np.zeros((n, width), np.float32)
-            dense[rows[part], column[part] - begin] = 1
-            parts.append(dense)
-        counts += parts[0] @ parts[1].T
-    return counts
-
-
-def _similar(left: list[np.ndarray], right: list[np.ndarray], percent: int, filters: Sequence[Filter]) -> np.ndarray:
-    """Which pairs of a left and a right set are similar."""
-    same, candidates = left is right, np.ones((len(left), len(right)), bool)
-    for chosen in filters:
-        firsts = [chosen(x) for x in left]
-        candidates &= shared_counts(firsts, firsts if same else [chosen(x) for x in right]) > 0
-    if same:
-        np.fill_diagonal(candidates, False)
-    rows, columns = np.flatnonzero(candidates.any(1)), np.flatnonzero(candidates.any(0))
-    similar = np.zeros_like(candidates)
-    if len(rows):
-        left = [left[k] for k in rows]
-        right = left if same else [right[k] for k in columns]
-        shared = shared_counts(left, right).astype(np.int64)
-        sizes = np.add.outer([len(x) for x in left], [len(x) for x in right])
-        similar[np.ix_(rows, columns)] = (100 * shared >= percent * (sizes - shared)) & candidates[np.ix_(rows, columns)]
-    return similar
-
-
-def _forest(
-    a: np.ndarray, left: list[np.ndarray], b: np.ndarray, right: list[np.ndarray], percent: int, filters: Sequence[Filter]
-) -> np.ndarray:
-    """Links between similar sets of two blocks, as few as connect them."""
-    similar = _similar(left, right, percent, filters)
-    links, open_a, open_b = [], similar.any(1), np.ones(len(right), bool)
-    for start in np.flatnonzero(open_a):
-        todo = [start] if open_a[start] else []
-        open_a[start] = False
-        while todo:
-            row = todo.pop()
-            # Each node is reached by one link; reaching a right one opens the left ones similar to it.
-            for column in np.flatnonzero(similar[row] & open_b):
-                open_b[column] = False
-                links.append((a[row], b[column]))
-                reached = np.flatnonzero(similar[:, column] & open_a)
-                open_a[reached] = False
-                links += [(a[k], b[column]) for k in reached]
-                todo += reached.tolist()
+        # One set of each group first; then all that don't belong to the largest group.
+        alone = np.ones(len(sets), bool)
+        for k in range(len(sets)):
+            if alone[k]:
+                compare(k)
+                alone[group == group[k]] = False
+        for k in np.flatnonzero((group != np.bincount(group).argmax()) & ~seen):
+            compare(k)
     return np.array(links, np.int64).reshape(-1, 2)

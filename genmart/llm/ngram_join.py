@@ -1,16 +1,15 @@
-"""Groups of documents whose sets of word n-grams are alike, found by an exact similarity join.
+"""Groups of documents whose sets of word n-grams are alike, found by filters under many token orders.
 
-Two similar sets share a token among the first few of each, under any fixed order of all tokens.
-The join uses several orders, which put n-grams of rare words first and break ties by different
-hashes. Shared first tokens of the first order bring documents together in families. Within a
-family, only pairs that share first tokens under every order are candidates, and the whole sets of
-candidates are compared exactly.
+Two similar sets are likely to have the same first token under any fixed order of all tokens. A key
+joins the first tokens under several orders, so that candidates agree under each of them. There are
+so many keys, each with orders of its own, that a similar pair practically always shares one. The
+whole sets of candidates are then compared exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -21,98 +20,32 @@ from genmart.llm import words
 from genmart.llm.components import checkpointed, components
 from genmart.llm.near_sets import families, similar_links
 
-#: Words with at least this share of all words count as frequent; at most its reciprocal can.
-FREQUENT_SHARE = 2e-6
+#: Under so many orders at once two sets must have the same first token to be candidates.
+ORDERS = 4
+#: The chance that two sets which are just similar enough share no key.
+MISSED = 1e-12
 
-_HASH_BITS = np.uint64(8)
+_TOKENS_AT_ONCE = 1024
 
 
-def frequent_words(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of the frequent words of a text column, and the base-2 logarithm of their shares.
+def order_factors(percent: int) -> np.ndarray:
+    """One row of ORDERS factors per key; an order sorts tokens by their product with its factor."""
+    keys = max(1, ceil(log(MISSED) / log(max(1e-9, 1 - (percent / 100) ** ORDERS))))
+    return np.random.default_rng(31).integers(0, 2**63, (keys, ORDERS), np.uint64) * np.uint64(2) + np.uint64(1)
 
-    Each task leaves out words that are far too rare within it, so the shares may be a little low.
-    They only order tokens: a join finds the same pairs under any order.
-    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, total, parts = 0, [], []
-        for batch in batches:
-            for begin, end in words.slices(batch.column("text")):
-                hashes = words.hashed_words(batch.column("text")[begin:end])[0]
-                parts.append(np.unique(hashes, return_counts=True))
-                total.append(len(hashes))
-                if len(parts) >= 16:
-                    parts = [_merged(parts)]
-        if parts:
-            hashes, counts = _merged(parts)
-            seen = sum(total)
-            kept = counts >= max(2, seen * FREQUENT_SHARE / 2)
-            hashes, counts = np.append(hashes[kept], np.uint64(0)), np.append(counts[kept], 0)
-            totals = np.append(np.zeros(len(hashes) - 1, np.int64), seen)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts), pa.array(totals)], ["word", "n", "seen"])
-
-    found = checkpointed(texts.mapInArrow(count, "word long, n long, seen long").groupBy("word").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen")))
-    total = found.agg(F.sum("seen")).first()[0] or 1
-    table = found.where(F.col("n") >= FREQUENT_SHARE * total).select("word", "n").toPandas()
-    hashes = table["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    return hashes[order], np.log2(table["n"].to_numpy(np.float64)[order] / total).astype(np.float32)
-
-
-def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    hashes, inverse = np.unique(np.concatenate([x[0] for x in parts]), return_inverse=True)
-    return hashes, np.bincount(inverse, np.concatenate([x[1] for x in parts]), len(hashes)).astype(np.int64)
-
-
-class TokenOrder:
-    """Turns texts into sets of n-gram tokens whose numbers grow with how common their words are."""
-
-    def __init__(self, width: int, frequent: np.ndarray, log_shares: np.ndarray):
-        self.width, self.frequent = width, frequent
-        # From 1 for the rarest frequent words up; the others have level 0.
-        self.levels = np.clip(1 + 12 * (log_shares - np.log2(FREQUENT_SHARE)), 1, 255).astype(np.int64)
-
-    def sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """The sorted distinct tokens of each text in turn; the 8 highest bits say how common a token's words are."""
-        for begin, end in words.slices(texts):
-            hashes, offsets = words.hashed_words(texts[begin:end])
-            levels = np.zeros(len(hashes), np.int64)
-            if len(self.frequent) and len(hashes):
-                at = np.minimum(np.searchsorted(self.frequent, hashes), len(self.frequent) - 1)
-                known = self.frequent[at] == hashes
-                levels[known] = self.levels[at[known]]
-            sums = np.concatenate([[0], np.cumsum(levels)])
-            for first, last in zip(offsets[:-1], offsets[1:], strict=True):
-                width = min(self.width, last - first)
-                if not width:
-                    yield np.zeros(0, np.uint64)
-                    continue
-                level = ((sums[first + width : last + 1] - sums[first : last + 1 - width]) // width).astype(np.uint64)
-                tokens = words.shingles(hashes[first:last], self.width)
-                yield np.unique((level << np.uint64(56)) | (tokens >> _HASH_BITS))
-
-
-def first_tokens(tokens: np.ndarray, percent: int, order: int) -> np.ndarray:
-    """Those tokens of a set of which any similar set has one among its own, under the order numbered `order`."""
-    count = len(tokens) - -(-percent * len(tokens) // 100) + 1 if len(tokens) else 0
-    if order == 0 or not count:
-        return tokens[:count]
-    level = tokens >> np.uint64(58) << np.uint64(58)  # coarser levels, so that the orders differ in more than ties
-    other = level | (words.mixed(tokens + np.uint64(order)) >> np.uint64(6))
-    return np.partition(other, count - 1)[:count]
-
-
-def family_keys(tokens: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which two similar sets share one: their first tokens, each with a class of set sizes.
-
-    A set counts in its own class and in those that a similar, larger set may be in. Documents that
-    share a passage but differ in length so stay apart.
-    """
-    firsts = first_tokens(tokens, percent, 0)
-    if not len(firsts):
-        return firsts
-    size_class = np.floor(np.log([len(tokens), len(tokens) * 100 / percent]) / (2 * np.log(100 / percent)) + 1e-9).astype(np.int64)
-    return np.concatenate([words.mixed(firsts + np.uint64(k + 1)) for k in range(size_class[0], size_class[1] + 1)])
+def first_token_keys(tokens: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """The keys of a set, each a hash of its first tokens under the orders of one row of `factors`."""
+    if not len(tokens):
+        return tokens
+    first = np.full(factors.size, np.iinfo(np.uint64).max, np.uint64)
+    for begin in range(0, len(tokens), _TOKENS_AT_ONCE):
+        part = np.multiply.outer(factors.ravel(), tokens[begin : begin + _TOKENS_AT_ONCE])
+        np.minimum(first, part.min(1), out=first)
+    keys = np.arange(len(factors), dtype=np.uint64)
+    for column in first.reshape(factors.shape).T:
+        keys = words.mixed(keys + column)
+    return keys
 
 
 def set_hash(tokens: np.ndarray) -> int | None:
@@ -120,7 +53,7 @@ def set_hash(tokens: np.ndarray) -> int | None:
     return int(words.mixed(tokens * np.uint64(2654435769)).sum(dtype=np.uint64).view(np.int64)) if len(tokens) else None
 
 
-def ngram_groups(documents: DataFrame, *, width: int = 5, percent: int = 80, orders: int = 3) -> DataFrame:
+def ngram_groups(documents: DataFrame, *, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of `width`-word shingles are alike: 100 * intersection >= percent * union.
 
     `documents` needs `doc_id` (long) and `text`; other columns don't matter. The result has one
@@ -128,38 +61,37 @@ def ngram_groups(documents: DataFrame, *, width: int = 5, percent: int = 80, ord
     smallest doc_id that a chain of such links reaches, itself included. A text with fewer words
     than `width` has its whole sequence as its one shingle. Documents without words, null texts
     among them, and rows with a null doc_id are linked with nothing; their component_id is their
-    doc_id. Repeated rows stay and share a component. Sets are told apart by 64-bit hashes.
+    doc_id. Repeated rows stay and share a component. Shingles are told apart by 64-bit hashes.
     """
-    texts = documents.select("doc_id", "text")
-    order = TokenOrder(width, *frequent_words(texts.select("text")))
-    shared = documents.sparkSession.sparkContext.broadcast(order)
+    texts, factors = documents.select("doc_id", "text"), order_factors(percent)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, nodes, keys = [], [], []
-            for tokens, known in zip(shared.value.sets(batch.column("text")), batch.column("doc_id").is_valid().to_pylist(), strict=True):
+            for tokens, known in zip(words.shingle_sets(batch.column("text"), width), batch.column("doc_id").is_valid().to_pylist(), strict=True):
                 sizes.append(len(tokens))
                 nodes.append(set_hash(tokens) if known else None)
-                keys.append(family_keys(tokens, percent).view(np.int64))
+                keys.append(first_token_keys(tokens, factors).view(np.int64))
             keys = pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)]).astype(np.int32), np.concatenate([np.zeros(0, np.int64), *keys]))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), keys], ["doc_id", "n_shingles", "node", "keys"])
 
     described = checkpointed(texts.mapInArrow(describe, "doc_id long, n_shingles long, node long, keys array<long>"))
-    found = families(described.select("node", F.explode("keys").alias("key")))
+    # One document stands for each distinct set.
+    distinct = described.where("node is not null").groupBy("node").agg(F.min(F.struct("doc_id", "keys")).alias("first"))
+    distinct = checkpointed(distinct.select("node", "first.*"))
+    found = families(distinct.select("node", F.explode("keys").alias("key")))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             # A doc_id on several texts brings them all here; only the one that the node stands for counts.
-            tokens = list(shared.value.sets(batch.column("text")))
+            tokens = list(words.shingle_sets(batch.column("text"), width))
             own = [set_hash(x) == node for x, node in zip(tokens, batch.column("node").to_pylist(), strict=True)]
             batch, tokens = batch.filter(pa.array(own, pa.bool_())), [x.tobytes() for x, kept in zip(tokens, own, strict=True) if kept]
             yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("family"), pa.array(tokens, pa.binary())], ["node", "family", "hashes"])
 
-    # One document stands for each distinct set.
-    chosen = described.join(found, "node").groupBy("node", F.col("component").alias("family")).agg(F.min("doc_id").alias("doc_id"))
+    chosen = distinct.join(found, "node").select("doc_id", "node", F.col("component").alias("family"))
     sets = chosen.join(texts, "doc_id").select("node", "family", "text").mapInArrow(unpack, "node long, family long, hashes binary")
-    filters = [partial(first_tokens, percent=percent, order=k) for k in range(orders)]
-    groups = components(similar_links(sets, percent, filters))
+    groups = components(similar_links(sets, percent))
     placed = described.join(groups, "node", "left").select("doc_id", "n_shingles", F.coalesce("component", "node").alias("group"))
     smallest = placed.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return placed.join(smallest, "group", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
