@@ -169,8 +169,9 @@ def pack_documents(documents: DataFrame, ranks_file: str, limits: Limits = Limit
     are its ids by the byte-pair ranks in `ranks_file`, then id 0. Every token counts in the loss.
     One row per piece of a document: `doc_id`, `start` (tokens of the document before it), `length`,
     `ids_crc32` (of the ids as little-endian 32-bit numbers), `doc_tokens`, `sequence_id` and
-    `offset` (where the piece begins in its sequence), and with `keep_ids` also `token_ids`. All
-    sequences of a task but its last are full, unless they reach the limit of segments before.
+    `offset` (where the piece begins in its sequence), and with `keep_ids` also `token_ids`. A
+    sequence is full or as long as a power of two, so that none needs padding: what a task has left
+    at its end, or what reached another limit before, is split into such lengths.
     """
     ids = documents.sparkSession.sparkContext.broadcast(TokenIds(ranks_file))
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
@@ -206,8 +207,9 @@ def pack_documents(documents: DataFrame, ranks_file: str, limits: Limits = Limit
                 packer.closed += [[(doc_id, k, tokens[4 * k : 4 * (k + whole)], total)] for k in range(0, rest, whole)]
                 cut(doc_id, rest, tokens[4 * rest :], total)
                 if len(packer.closed) >= 4096:
-                    yield rows(packer.closed, number)
-                    number += len(packer.closed)
+                    done = _unpadded(packer.closed, limits.tokens)
+                    yield rows(done, number)
+                    number += len(done)
                     packer.closed = []
         # What is left in the open sequences is packed again, one sequence after the other.
         left, packer.content = [x for content in packer.content for x in content], [[]]
@@ -215,12 +217,33 @@ def pack_documents(documents: DataFrame, ranks_file: str, limits: Limits = Limit
         for piece in left:
             cut(*piece)
         packer.finish()
-        yield rows(packer.closed, number)
+        yield rows(_unpadded(packer.closed, limits.tokens), number)
 
     schema = ", ".join(f"{x} long" for x in names) + ", token_ids array<int>" * keep_ids
     return documents.select("doc_id", "text").mapInArrow(pack, schema)
 
 
+def _unpadded(sequences: list[list], tokens: int) -> list[list]:
+    """The sequences with those that aren't full cut into lengths that are powers of two."""
+    done = []
+    for content in sequences:
+        left = sum(len(part) // 4 for _, _, part, _ in content)
+        if left == tokens:
+            done.append(content)
+            continue
+        room = 0
+        for doc_id, start, part, total in content:
+            while part:
+                if not room:
+                    room = 1 << (left.bit_length() - 1)
+                    left -= room
+                    done.append([])
+                take = min(room, len(part) // 4)
+                done[-1].append((doc_id, start, part[: 4 * take], total))
+                start, part, room = start + take, part[4 * take :], room - take
+    return done
+
+
 def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
     """A file in a folder of tokenizers, by default the folder that TOKENIZER_DIR names."""
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)

@@ -90,7 +90,7 @@ def test_packed_pieces_put_the_documents_together(spark, tokenizers_dir):
         content.sort(key=lambda x: x.offset)
         assert [x.offset for x in content] == np.cumsum([0, *(x.length for x in content)])[:-1].tolist()
         sizes.append(sum(x.length for x in content))
-    assert max(sizes) <= 1024 and sum(x < 1024 for x in sizes) <= 2
+    assert all(x <= 1024 and x & (x - 1) == 0 for x in sizes) and sum(x < 1024 for x in sizes) <= 20
 
 
 def test_examples_are_packed_whole_within_every_limit(spark):
