@@ -30,7 +30,7 @@ from genmart.operators import (
     trends,
 )
 from genmart.plans import star_load
-from genmart.session import read_table, shared_dir
+from genmart.session import materialize, read_table, shared_dir
 from genmart.spec import DEFAULT_SPEC
 
 UTC = dt.timezone.utc
@@ -58,7 +58,8 @@ def _clean(spark, source_dir):
 
 
 def _sorted(df: DataFrame) -> DataFrame:
-    return df.orderBy(*cleaning.canonical_order())
+    # The ties are split too, so that no partition has to hold a whole month of a region.
+    return df.orderBy(*cleaning.canonical_order(), *cleaning.canonical_tiebreak())
 
 
 # ---- cleaning -------------------------------------------------------------
@@ -210,20 +211,36 @@ def quality_metrics(spark, source_dir):
     return gates.quality_report(_clean(spark, source_dir))
 
 
-def gate_nulls(spark, source_dir):
-    return gates.gate_nulls(_clean(spark, source_dir))
+def gate_nulls(spark, source_dir, enforce: bool = False):
+    """Report of nulls in each key column; with `enforce`, a failing gate raises gates.QualityError."""
+    clean = _clean(spark, source_dir)
+    if enforce:
+        gates.check_nulls(clean)
+    return gates.gate_nulls(clean)
 
 
-def gate_duplicates(spark, source_dir):
-    return gates.gate_duplicates(_clean(spark, source_dir))
+def gate_duplicates(spark, source_dir, enforce: bool = False):
+    """Report of keys on more than one row; with `enforce`, a failing gate raises gates.QualityError."""
+    clean = _clean(spark, source_dir)
+    if enforce:
+        gates.check_duplicates(clean)
+    return gates.gate_duplicates(clean)
 
 
-def gate_future_dates(spark, source_dir):
-    return gates.gate_future_dates(_clean(spark, source_dir))
+def gate_future_dates(spark, source_dir, enforce: bool = False):
+    """Report of months after the cutoff; with `enforce`, a failing gate raises gates.QualityError."""
+    clean = _clean(spark, source_dir)
+    if enforce:
+        gates.check_future_dates(clean)
+    return gates.gate_future_dates(clean)
 
 
-def gate_negatives(spark, source_dir):
-    return gates.gate_negatives(_clean(spark, source_dir))
+def gate_negatives(spark, source_dir, enforce: bool = False):
+    """Report of negative and anomalous values; with `enforce`, a failing gate raises gates.QualityError."""
+    clean = _clean(spark, source_dir)
+    if enforce:
+        gates.check_negatives(clean)
+    return gates.gate_negatives(clean)
 
 
 def anomaly_rows(spark, source_dir):
@@ -246,7 +263,7 @@ def dim_date(spark, source_dir):
 
 
 def fact_generation(spark, source_dir):
-    clean = _clean(spark, source_dir)
+    clean = materialize(_clean(spark, source_dir))
     return star.fact_generation(
         clean, star.dim_region(clean), star.dim_source(clean), star.dim_date(clean)
     )
@@ -281,32 +298,34 @@ def fact_layout(spark, source_dir):
 # ---- dashboard ------------------------------------------------------------
 
 
-def _slice(spark, source_dir):
-    return dashboard.slice_rows(star_flatten(spark, source_dir))
-
+def slice_rows(spark, source_dir, chosen: dashboard.Slice = dashboard.DEFAULT_SLICE):
+    """Rows of the star in one region, set of sources and range of years."""
+    return dashboard.slice_rows(star_flatten(spark, source_dir), chosen)
 
-def slice_rows(spark, source_dir):
-    return _slice(spark, source_dir)
 
+def slice_kpis(spark, source_dir, chosen: dashboard.Slice = dashboard.DEFAULT_SLICE):
+    """Headline figures of a slice."""
+    return dashboard.slice_kpis(slice_rows(spark, source_dir, chosen))
 
-def slice_kpis(spark, source_dir):
-    return dashboard.slice_kpis(_slice(spark, source_dir))
 
+def time_series(spark, source_dir, chosen: dashboard.Slice = dashboard.DEFAULT_SLICE):
+    """Monthly generation per source of a slice."""
+    return dashboard.time_series(slice_rows(spark, source_dir, chosen))
 
-def time_series(spark, source_dir):
-    return dashboard.time_series(_slice(spark, source_dir))
 
+def latest_year_rows(spark, source_dir, chosen: dashboard.Slice = dashboard.DEFAULT_SLICE):
+    """Rows of a slice's own latest year."""
+    return dashboard.latest_year_rows(slice_rows(spark, source_dir, chosen))
 
-def latest_year_rows(spark, source_dir):
-    return dashboard.latest_year_rows(_slice(spark, source_dir))
 
+def source_mix(spark, source_dir, chosen: dashboard.Slice = dashboard.DEFAULT_SLICE):
+    """Generation per source in the latest year of a slice."""
+    return dashboard.source_mix(slice_rows(spark, source_dir, chosen))
 
-def source_mix(spark, source_dir):
-    return dashboard.source_mix(_slice(spark, source_dir))
 
-
-def source_share(spark, source_dir):
-    return dashboard.source_share(dashboard.source_mix(_slice(spark, source_dir)))
+def source_share(spark, source_dir, chosen: dashboard.Slice = dashboard.DEFAULT_SLICE):
+    """Each source's share of the latest year of a slice."""
+    return dashboard.source_share(source_mix(spark, source_dir, chosen))
 
 
 def region_domain(spark, source_dir):
@@ -447,6 +466,20 @@ def dataset_profile(spark, source_dir):
     return profile(_clean(spark, source_dir))
 
 
+def raw_profile(spark, source_dir):
+    """What each column of the raw table holds: rows, missing and distinct values."""
+    from genmart.plans.profile import raw_profile as profile
+
+    return profile(_raw(spark, source_dir))
+
+
+def raw_preview(spark, source_dir):
+    """The first five lines of the newest delivery, as landed."""
+    from genmart.plans.profile import raw_preview as preview
+
+    return preview(_raw(spark, source_dir))
+
+
 def row_counts(spark, source_dir):
     from genmart.plans.profile import row_counts as counts
 
@@ -508,8 +541,6 @@ def ingest_archives(spark, source_dir):
     Archives lacking the data member are logged and stored beside the rows; the
     stored rows are returned.
     """
-    import logging
-
     from genmart.sources import archives as arch
     from genmart.sources import store
 
@@ -521,12 +552,7 @@ def ingest_archives(spark, source_dir):
         arch.archives_without_data(landed).write.parquet(f"{folder}/without_data")
 
     folder = store.publish(spark, root, write)
-    without = spark.read.parquet(f"{folder}/without_data")
-    missing = [r.archive_id for r in without.limit(20).collect()]
-    if missing:
-        logging.getLogger(__name__).warning(
-            "archives without the data member %s: %s", arch.DATA_MEMBER, missing
-        )
+    arch.report_without_data(spark, f"{folder}/without_data")
     return spark.read.parquet(f"{folder}/data")
 
 
@@ -565,8 +591,8 @@ def clean_csv_scan(spark, source_dir):
 
 
 def run_refresh(spark, source_dir):
-    """Merge pending archives into the stored history, gate the current clean table,
-    and load the star only if every gate passes; returns the quality report."""
+    """Merge pending archives into the stored history, gate the current clean table, and
+    load the star that the dashboard reads only if every gate passes; returns the report."""
     from genmart.plans import refresh
 
     return refresh.run_refresh(
@@ -574,7 +600,7 @@ def run_refresh(spark, source_dir):
         _raw(spark, source_dir),
         read_table(spark, source_dir, "landed_archives"),
         store_root(spark, "history", source_dir),
-        store_root(spark, "refreshed_star", source_dir),
+        store_root(spark, "star", source_dir),
         as_of=DEFAULT_SPEC.as_of,
     )
 

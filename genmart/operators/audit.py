@@ -54,12 +54,22 @@ def series_label_drift(raw: DataFrame) -> DataFrame:
 
 def delivery_summary(deliveries: DataFrame, raw: DataFrame) -> DataFrame:
     """Per delivery request: rows, distinct lines, series and months that landed."""
-    landed = raw.groupBy("delivery_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("line_no").alias("n_lines"),
-        F.count_distinct("vector").alias("n_series"),
-        F.min(parse_month("ref_date")).alias("month_min"),
-        F.max(parse_month("ref_date")).alias("month_max"),
+    month = parse_month("ref_date")
+    lines = raw.groupBy("delivery_id", "line_no", "vector").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(month).alias("first"), F.max(month).alias("last")
+    )
+    series = lines.groupBy("delivery_id", "vector").agg(
+        F.sum("copies").alias("copies"),
+        F.count("line_no").alias("lines"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+    )
+    landed = series.groupBy("delivery_id").agg(
+        F.sum("copies").alias("n_rows"),
+        F.sum("lines").alias("n_lines"),
+        F.count("vector").alias("n_series"),
+        F.min("first").alias("month_min"),
+        F.max("last").alias("month_max"),
     )
     joined = deliveries.join(landed, "delivery_id", "left")
     return joined.select(

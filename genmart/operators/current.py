@@ -116,7 +116,7 @@ def snapshot_diff(raw: DataFrame, t1: dt.datetime, t2: dt.datetime) -> DataFrame
     Both snapshots come out of one grouped pass: max_by skips rows whose ordering is
     null, so a conditional ordering picks the newest row landed by each moment.
     """
-    rows = with_month(raw)
+    rows = with_month(raw.where(F.col("landed_at") <= F.lit(t2)))
     order = delivery_order()
     known = rows.groupBy("vector", "month").agg(
         F.max_by(
@@ -124,12 +124,10 @@ def snapshot_diff(raw: DataFrame, t1: dt.datetime, t2: dt.datetime) -> DataFrame
             F.when(F.col("landed_at") <= F.lit(t1), order),
         ).alias("old"),
         F.max_by(
-            F.struct(nan_to_null("value_mwh").alias("v")),
-            F.when(F.col("landed_at") <= F.lit(t2), order),
+            F.struct(nan_to_null("value_mwh").alias("v")), order
         ).alias("new"),
     )
-    at_t2 = known.where(F.col("new").isNotNull())
-    return at_t2.select(
+    return known.select(
         "vector",
         "month",
         F.when(F.col("old").isNull(), F.lit("added")).otherwise(F.lit("changed")).alias("kind"),

@@ -77,22 +77,6 @@ def revision_by_age(raw: DataFrame) -> DataFrame:
     )
 
 
-def revision_alerts(steps: DataFrame, ratio: float = 0.10) -> DataFrame:
-    """Revisions that move a non-zero published value by more than `ratio` of it."""
-    return steps.where(
-        F.col("value").isNotNull()
-        & F.col("prev_value").isNotNull()
-        & (F.col("prev_value") != 0)
-        & (F.abs(F.col("value") - F.col("prev_value")) > F.lit(ratio) * F.abs(F.col("prev_value")))
-    ).select(
-        "vector",
-        "month",
-        "delivery_id",
-        "prev_value",
-        F.col("value").alias("new_value"),
-    )
-
-
 def late_first_releases(raw: DataFrame, late_days: int = 60) -> DataFrame:
     """Per month: series published, those first landed over `late_days` after month end."""
     first = with_month(raw).groupBy("vector", "month").agg(F.min("landed_at").alias("first_landed"))

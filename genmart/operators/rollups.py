@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 from genmart.functions.values import is_producer_total, not_source_total
 from genmart.spec import DEFAULT_SPEC, HEADER_RENAMES, Spec
 
-# Most type names sent to every task as a broadcast; a longer list is shuffled.
-BROADCAST_TYPES_ROWS = 100_000
-
 
 def dimension_column(dimension) -> Column:
     """Raw column name of a cube dimension, whether given as header or column name."""
@@ -98,13 +95,9 @@ def non_combustible_share(
 ) -> DataFrame:
     """Per region and year: total MWh, MWh of non-combustible types, and their share.
 
-    The type list comes from the member table. It is counted first (a small job)
-    and broadcast only when it holds at most BROADCAST_TYPES_ROWS names; a longer
-    list is joined by a shuffle instead.
+    The type list comes from the member table; Spark broadcasts it if it is small.
     """
     nc = non_combustible_types(members, spec).withColumn("is_nc", F.lit(True))
-    if nc.count() <= BROADCAST_TYPES_ROWS:
-        nc = F.broadcast(nc)
     rows = clean.where(F.col("region").isNotNull() & F.col("date").isNotNull()).join(
         nc, "source", "left"
     )

@@ -41,10 +41,6 @@ FACT_SCHEMA = T.StructType(
 )
 FLAT_COLUMNS = ("date", "year", "month", "region", "source", "generation_mwh")
 
-# Dimensions at or below this many rows are broadcast to the fact join; above it
-# the join shuffles both sides.
-BROADCAST_DIM_ROWS = 2_000_000
-
 
 def _nulls_last_key(*columns: str) -> Column:
     """Struct that orders like the columns ascending with nulls last (min() friendly)."""
@@ -94,27 +90,14 @@ def dim_date(clean: DataFrame) -> DataFrame:
     )
 
 
-def _maybe_broadcast(dim: DataFrame, rows: int | None) -> DataFrame:
-    return F.broadcast(dim) if rows is not None and rows <= BROADCAST_DIM_ROWS else dim
-
-
 def fact_generation(
-    clean: DataFrame,
-    regions: DataFrame,
-    sources: DataFrame,
-    dates: DataFrame,
-    dim_rows: dict | None = None,
+    clean: DataFrame, regions: DataFrame, sources: DataFrame, dates: DataFrame
 ) -> DataFrame:
     """Every clean row with its labels swapped for keys; null labels match null members.
 
-    `dim_rows` gives the measured row counts of the dimensions; only those proven
-    small are broadcast.
+    Spark broadcasts the dimensions that are small in bytes and shuffles for the others.
     """
-    dim_rows = dim_rows or {}
-    c = clean.alias("c")
-    r = _maybe_broadcast(regions, dim_rows.get("region")).alias("r")
-    s = _maybe_broadcast(sources, dim_rows.get("source")).alias("s")
-    d = _maybe_broadcast(dates, dim_rows.get("date")).alias("d")
+    c, r, s, d = clean.alias("c"), regions.alias("r"), sources.alias("s"), dates.alias("d")
     return (
         c.join(r, F.col("c.region").eqNullSafe(F.col("r.region")), "inner")
         .join(s, F.col("c.source").eqNullSafe(F.col("s.source")), "inner")
@@ -146,8 +129,9 @@ def layout_fact(fact: DataFrame, partitions: int | None = None) -> DataFrame:
 
     Written with partitionBy("region_id"), each task produces files for a contiguous
     slice of regions, and min/max statistics on source_id and date_id let Parquet
-    skip row groups inside a region.
+    skip row groups inside a region. Series and value follow as keys, so that a month
+    with very many rows is spread over several partitions.
     """
-    keys = ["region_id", "source_id", "date_id"]
+    keys = ["region_id", "source_id", "date_id", "vector", "generation_mwh"]
     n = partitions or int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return fact.repartitionByRange(n, *keys).sortWithinPartitions(*keys)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from genmart.functions.values import is_missing, keeps_detail_level
+from genmart.functions.values import is_missing, keeps_detail_level, nan_to_null
 from genmart.operators import current, star
+from genmart.session import materialize
 from genmart.spec import CLEAN_COLUMNS
 
 
@@ -22,6 +23,35 @@ def dataset_profile(clean: DataFrame) -> DataFrame:
     )
 
 
+def raw_profile(raw: DataFrame) -> DataFrame:
+    """Per column of the raw table: its place, rows, missing values and exact distinct values.
+
+    The columns are stacked and equal values counted first, so that a few frequent
+    values don't travel as rows.
+    """
+    values = [nan_to_null(c) if kind in ("double", "float") else F.col(c) for c, kind in raw.dtypes]
+    cells = F.array(
+        *[
+            F.struct(F.lit(k).alias("position"), F.lit(c).alias("column_name"), v.cast("string").alias("value"))
+            for k, (c, v) in enumerate(zip(raw.columns, values, strict=True))
+        ]
+    )
+    counts = raw.select(F.explode(cells).alias("cell")).groupBy("cell.position", "cell.column_name", "cell.value").count()
+    return counts.groupBy("position", "column_name").agg(
+        F.sum("count").alias("n_rows"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("count"))), F.lit(0)).alias("n_missing"),
+        F.count("value").alias("n_distinct"),
+    )
+
+
+def raw_preview(raw: DataFrame, rows: int = 5) -> DataFrame:
+    """The first lines of the newest delivery as landed, each once, numbered from 0."""
+    newest = raw.agg(F.max_by("delivery_id", F.struct("landed_at", "delivery_id"))).scalar()
+    lines = raw.where(F.col("delivery_id") == newest).dropDuplicates(["line_no"]).orderBy("line_no").limit(rows)
+    position = F.row_number().over(Window.orderBy("line_no")) - 1
+    return lines.select(position.alias("position"), *raw.columns)
+
+
 def row_counts(raw: DataFrame) -> DataFrame:
     """Rows at each stage, from the raw history to the fact table.
 
@@ -29,7 +59,7 @@ def row_counts(raw: DataFrame) -> DataFrame:
     counts are counted on the tables themselves, so the law
     rollups_kept - dropped_missing = clean_rows = fact_rows is checked, not assumed.
     """
-    cube = current.current_generation(raw)
+    cube = materialize(current.current_generation(raw))
     kept = keeps_detail_level("geo", "source", "producer_class")
     stages = cube.agg(
         F.count(F.lit(1)).alias("current_rows"),

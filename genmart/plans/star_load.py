@@ -47,14 +47,12 @@ def load_star(spark: SparkSession, clean: DataFrame, root: str) -> str:
         staged = f"{folder}/_clean"
         clean.select(*CLEAN_COLUMNS).write.parquet(staged)
         base = spark.read.parquet(staged)
-        counts = {}
         for name, build in (("region", dim_region), ("source", dim_source), ("date", dim_date)):
             build(base).write.parquet(f"{folder}/dim_{name}")
-            counts[name] = spark.read.parquet(f"{folder}/dim_{name}").count()
         regions = spark.read.parquet(f"{folder}/dim_region")
         sources = spark.read.parquet(f"{folder}/dim_source")
         dates = spark.read.parquet(f"{folder}/dim_date")
-        fact = fact_generation(base, regions, sources, dates, counts)
+        fact = fact_generation(base, regions, sources, dates)
         layout_fact(fact).write.partitionBy("region_id").parquet(f"{folder}/fact_generation")
 
     return store.publish(spark, root, write)

@@ -36,13 +36,9 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once and cut its lineage, for small tables reused by several actions.
 
     Uses a reliable checkpoint in the session's checkpoint folder, so the stored
-    copy survives the loss of an executor; without one, the rows are persisted.
+    copy survives the loss of an executor.
     """
     spark = df.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder:
-            spark.sparkContext.setCheckpointDir(folder)
-    if spark.sparkContext.getCheckpointDir() is not None:
-        return df.checkpoint(eager=True)
-    return df.persist()
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint(eager=True)

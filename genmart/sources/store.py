@@ -5,6 +5,8 @@ and becomes visible only when a small commit marker is written after it. Readers
 take the newest committed version, so they see either the previous table or the
 new one in full, never a mix, and a write that stops midway leaves the previous
 version in place. Old versions are left for the storage's retention policy.
+Sub-folders of a version that begin with an underscore are staging copies, which are
+removed before the commit.
 """
 
 from __future__ import annotations
@@ -79,6 +81,10 @@ def publish(spark: SparkSession, root: str, write: Callable[[str], None]) -> str
     """Run `write(folder)` into a fresh version folder, then commit it; return the folder."""
     folder = f"{root}/{new_version_name()}"
     write(folder)
+    for name in list_names(spark, folder):
+        if name.startswith("_"):
+            fs, jpath = _fs(spark, f"{folder}/{name}")
+            fs.delete(jpath, True)
     write_marker(spark, f"{folder}/{COMMIT_MARKER}")
     return folder
 
