@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +22,17 @@ from genmart.operators import (
     cleaning,
     current,
     dashboard,
+    forecast,
     gates,
     hierarchy,
+    impact,
+    pages,
     reviews,
     revisions,
     rollups,
     star,
     trends,
+    versions,
 )
 from genmart.plans import star_load
 from genmart.session import materialize, read_table, shared_dir
@@ -190,6 +195,15 @@ def late_first_releases(spark, source_dir):
     return revisions.late_first_releases(_raw(spark, source_dir))
 
 
+def value_versions(spark, source_dir):
+    """Which value each series month held from when until when; stored, and returned."""
+    from genmart.sources import store
+
+    root = store_root(spark, "value_versions", source_dir)
+    store.publish_table(spark, root, versions.value_versions(_raw(spark, source_dir)))
+    return store.read_latest(spark, root)
+
+
 # ---- gates ----------------------------------------------------------------
 
 
@@ -344,6 +358,23 @@ def region_year_kpis(spark, source_dir):
     return dashboard.region_year_kpis(star_flatten(spark, source_dir))
 
 
+def dashboard_pages(spark, source_dir, selections: Sequence[pages.Selection] | None = None):
+    """Everything the dashboard shows for many users' selections, in one run.
+
+    Without `selections`: the page nobody has touched yet, the last region since 2020, wind and
+    solar power from 2015 to 2024, and a page with no source chosen.
+    """
+    flat = star_flatten(spark, source_dir)
+    if selections is None:
+        selections = [
+            pages.Selection(1),
+            pages.Selection(2, region=flat.agg(F.max("region")).first()[0], year_from=2020, year_to=2026),
+            pages.Selection(3, sources=("Wind turbine", "Solar photovoltaic"), year_from=2015, year_to=2024),
+            pages.Selection(4, sources=()),
+        ]
+    return pages.dashboard_pages(flat, selections)
+
+
 # ---- analysis -------------------------------------------------------------
 
 
@@ -379,6 +410,11 @@ def negative_generation_profile(spark, source_dir):
     return trends.negative_generation_profile(_clean(spark, source_dir))
 
 
+def generation_forecast(spark, source_dir, as_of: dt.date = DEFAULT_SPEC.as_of):
+    """The next twelve months of every region and source that still reports."""
+    return forecast.generation_forecast(_clean(spark, source_dir), as_of)
+
+
 def national_resum(spark, source_dir):
     raw = _raw(spark, source_dir)
     cur = current.current_generation(raw)
@@ -525,6 +561,11 @@ def review_conflicts(spark, source_dir):
     return reviews.review_conflicts(read_table(spark, source_dir, "anomaly_reviews"))
 
 
+def outdated_verdicts(spark, source_dir):
+    """Analyst verdicts on values that have been revised since."""
+    return versions.outdated_verdicts(read_table(spark, source_dir, "anomaly_reviews"), _raw(spark, source_dir))
+
+
 # ---- landing: archives, snapshots, CSV, refresh ----------------------------
 
 
@@ -605,6 +646,31 @@ def run_refresh(spark, source_dir):
     )
 
 
+def conformed_refresh(spark, source_dir):
+    """As run_refresh, with labels repaired from the published lists and bad rows set aside; returns the flat star."""
+    from genmart.plans import refresh
+
+    return refresh.conformed_refresh(
+        spark,
+        _raw(spark, source_dir),
+        read_table(spark, source_dir, "landed_archives"),
+        read_table(spark, source_dir, "geographies"),
+        read_table(spark, source_dir, "cube_members"),
+        store_root(spark, "history", source_dir),
+        store_root(spark, "set_aside", source_dir),
+        store_root(spark, "star", source_dir),
+        as_of=DEFAULT_SPEC.as_of,
+    )
+
+
+def refresh_impact(spark, source_dir):
+    """What the landed archives would change in each region's yearly figures; stores nothing."""
+    from genmart.sources import archives as arch
+
+    landed = read_table(spark, source_dir, "landed_archives")
+    return impact.refresh_impact(_raw(spark, source_dir), arch.typed_feed_rows(arch.archive_rows(landed), landed))
+
+
 # ---- streams --------------------------------------------------------------
 
 
@@ -649,6 +715,14 @@ def stream_revision_alerts(spark, source_dir):
     return feeds.revision_alerts(spark, _raw_path(source_dir), store_root(spark, "stream_alerts", source_dir))
 
 
+def stream_late_delivery_report(spark, source_dir):
+    """Per delivery, the series months it revises and how late it landed, over the raw stream."""
+    from genmart.streaming import feeds
+
+    arrivals = read_table(spark, source_dir, "delivery_arrivals")
+    return feeds.late_delivery_report(spark, _raw_path(source_dir), arrivals, store_root(spark, "stream_late", source_dir))
+
+
 def anomaly_verdict_classifier(spark, source_dir):
     """Unreviewed net-negative values scored by a model learnt from analyst verdicts."""
     from genmart.operators import verdicts

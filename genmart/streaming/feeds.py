@@ -1,14 +1,12 @@
 """Structured Streaming over the landed raw table.
 
 Every stream reads generation_raw as a file stream (new Parquet files are new
-deliveries), is drained with an available-now trigger, and keeps its progress in a
-checkpoint folder under the cluster's shared folder, so it can be stopped at any
-point and restarted. Sinks are exactly once: the raw ingest uses Spark's Parquet
-file sink (committed through its metadata log); the other streams write each
-micro-batch with foreachBatch into a folder named by the batch id, overwriting it
-if the batch is replayed after a failure, and readers combine the batch folders.
-What a batch folder holds is always small relative to its input: per-key winners,
-partial counts or distinct pairs, never raw rows repeated.
+deliveries), is drained with an available-now trigger in batches of a bounded number
+of files, and keeps its progress in a checkpoint folder under the cluster's shared
+folder, so it can be stopped at any point and restarted. Sinks are exactly once: the
+raw ingest uses Spark's Parquet file sink (committed through its metadata log); the
+others keep stored tables, of which each micro-batch replaces the months it touches
+(see `monthly`), or write small partial counts into a folder named by the batch id.
 """
 
 from __future__ import annotations
@@ -19,25 +17,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from genmart.functions.months import is_valid_month, utc_micros
+from genmart.functions.months import MICROS_PER_DAY, is_valid_month, utc_date, utc_micros, utc_month
 from genmart.functions.values import is_missing, nan_to_null
 from genmart.operators import current
+from genmart.session import materialize
 from genmart.sources import store
 from genmart.spec import DEFAULT_SPEC, Spec
+from genmart.streaming.monthly import STATE, MonthlyTable
 
 BATCH_COLUMN = "batch_id"
+#: A stop loses at most the work on so many files.
+FILES_PER_BATCH = 1000
 
 
-def raw_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def raw_stream(spark: SparkSession, path: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """The raw table at `path` read as a stream of files, with the table's own schema.
 
     A table stored as a folder of files (one or more per delivery) is watched as is;
     a table stored as a single file is watched through its folder, filtered to its name.
     """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
     if store.is_file(spark, path):
         folder, _, name = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)
@@ -83,88 +83,60 @@ def ingest_raw(spark: SparkSession, raw_path: str, root: str) -> DataFrame:
 
 # ---- current cube by upsert -----------------------------------------------
 
-_WINNER_SCHEMA = T.StructType(
-    [
-        T.StructField("vector", T.StringType()),
-        T.StructField("month", T.DateType()),
-        T.StructField("geo", T.StringType()),
-        T.StructField("producer_class", T.StringType()),
-        T.StructField("source", T.StringType()),
-        T.StructField("value_mwh", T.DoubleType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("delivery_id", T.LongType()),
-        T.StructField("landed_at", T.TimestampType()),
-        T.StructField("line_no", T.IntegerType()),
-    ]
+_CURRENT_SCHEMA = (
+    "vector string, month date, geo string, producer_class string, source string, value_mwh double, "
+    "status string, delivery_id long, landed_at timestamp, line_no int"
 )
 
 
 def upsert_current(spark: SparkSession, raw_path: str, root: str) -> DataFrame:
     """Keep the current cube at `root` up to date from the raw stream; return it.
 
-    Each micro-batch upserts its per-key winners into the stored change log; the
-    current table is the newest row per key over the log (landed_at, delivery_id,
-    line_no), so a late, older delivery never overwrites a newer value and repeats
-    change nothing.
+    Each micro-batch upserts the newest row of each of its series months into the stored
+    table. The newest stays (landed_at, delivery_id, line_no), so a late, older delivery
+    never overwrites a newer value and repeats change nothing.
     """
-    folder = f"{root}/changes"
+    table = MonthlyTable(spark, f"{root}/table", {STATE: _CURRENT_SCHEMA}, current.merge_current)
     stream = raw_stream(spark, raw_path)
-    writer = stream.writeStream.foreachBatch(
-        _batch_writer(folder, lambda b: {"winners": current.current_rows(b)})
-    )
-    drain(writer, f"{root}/_progress")
-    changes = _read_batches(spark, folder, "winners", _WINNER_SCHEMA)
-    return current.merge_current(changes).select(*current.CURRENT_COLUMNS)
+    drain(stream.writeStream.foreachBatch(lambda b, k: table.update(current.current_rows(b), k)), f"{root}/_progress")
+    return table.read().select(*current.CURRENT_COLUMNS)
 
 
 # ---- landing activity per day ---------------------------------------------
 
-_DAY_ROWS = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("n_rows", T.LongType())])
-_DAY_DELIVERIES = T.StructType(
-    [T.StructField("window_start", T.TimestampType()), T.StructField("delivery_id", T.LongType())]
-)
-_DAY_SERIES = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("vector", T.StringType())])
 
+def _landed_series(rows: DataFrame) -> DataFrame:
+    """Rows per day, delivery and series; of raw rows or of such counts."""
+    return rows.groupBy("month", "window_start", "delivery_id", "vector").agg(F.sum("n_rows").alias("n_rows"))
 
-def _landing_parts(batch: DataFrame) -> dict[str, DataFrame]:
-    day = batch.select(F.window("landed_at", "1 day").start.alias("window_start"), "delivery_id", "vector")
-    return {
-        "rows": day.groupBy("window_start").agg(F.count(F.lit(1)).alias("n_rows")),
-        "deliveries": day.select("window_start", "delivery_id").distinct(),
-        "series": day.select("window_start", "vector").distinct(),
-    }
+
+def _day_figures(rows: DataFrame) -> DataFrame:
+    series = rows.groupBy("month", "window_start", "vector").agg(F.sum("n_rows").alias("n_rows"))
+    deliveries = rows.select("window_start", "delivery_id").distinct().groupBy("window_start").agg(F.count("delivery_id").alias("n_deliveries"))
+    days = series.groupBy("month", "window_start").agg(F.sum("n_rows").alias("n_rows"), F.count("vector").alias("n_series"))
+    return days.join(deliveries, "window_start")
 
 
 def landing_windows(spark: SparkSession, raw_path: str, root: str) -> DataFrame:
     """Rows, distinct deliveries and distinct series per UTC day of landed_at.
 
-    Tumbling one-day windows start at UTC midnight. Each micro-batch stores partial
-    row counts and its distinct (day, delivery) and (day, series) pairs; the final
-    figures sum the counts and count the pairs once over all batches, so no row is
-    dropped as late and a replayed batch is not counted twice.
+    Tumbling one-day windows start at UTC midnight. The figures of a day are stored at the end
+    of the micro-batch that brings its rows. Deliveries may land late without limit, so a day is
+    never closed for good: one that gets more rows is counted and stored anew.
     """
-    folder = f"{root}/parts"
-    stream = raw_stream(spark, raw_path)
-    drain(stream.writeStream.foreachBatch(_batch_writer(folder, _landing_parts)), f"{root}/_progress")
-    rows = _read_batches(spark, folder, "rows", _DAY_ROWS).groupBy("window_start").agg(
-        F.sum("n_rows").cast("bigint").alias("n_rows")
-    )
-    deliveries = _read_batches(spark, folder, "deliveries", _DAY_DELIVERIES).groupBy("window_start").agg(
-        F.count_distinct("delivery_id").alias("n_deliveries")
-    )
-    series = _read_batches(spark, folder, "series", _DAY_SERIES).groupBy("window_start").agg(
-        F.count_distinct("vector").alias("n_series")
-    )
-    return (
-        rows.join(deliveries, "window_start", "left")
-        .join(series, "window_start", "left")
-        .select(
-            "window_start",
-            "n_rows",
-            F.coalesce("n_deliveries", F.lit(0)).cast("bigint").alias("n_deliveries"),
-            F.coalesce("n_series", F.lit(0)).cast("bigint").alias("n_series"),
-        )
-    )
+    schemas = {
+        STATE: "month date, window_start timestamp, delivery_id long, vector string, n_rows long",
+        "days": "month date, window_start timestamp, n_rows long, n_deliveries long, n_series long",
+    }
+    table = MonthlyTable(spark, f"{root}/table", schemas, _landed_series, {"days": _day_figures})
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        day = F.timestamp_micros(F.unix_date(utc_date("landed_at")).cast("long") * MICROS_PER_DAY)
+        rows = batch.select(utc_month("landed_at").alias("month"), day.alias("window_start"), "delivery_id", "vector", F.lit(1).alias("n_rows"))
+        table.update(_landed_series(rows), batch_id)
+
+    drain(raw_stream(spark, raw_path).writeStream.foreachBatch(take), f"{root}/_progress")
+    return table.read("days").select("window_start", "n_rows", "n_deliveries", "n_series")
 
 
 # ---- quality metrics per delivery -----------------------------------------
@@ -205,46 +177,18 @@ def gate_metrics(spark: SparkSession, raw_path: str, root: str) -> DataFrame:
 
 # ---- revision alerts ------------------------------------------------------
 
-ALERT_SCHEMA = T.StructType(
-    [
-        T.StructField("vector", T.StringType()),
-        T.StructField("month", T.DateType()),
-        T.StructField("delivery_id", T.LongType()),
-        T.StructField("prev_value", T.DoubleType()),
-        T.StructField("new_value", T.DoubleType()),
-    ]
-)
-
-# Per series month, the delivered values in landing order: the state the alerts
-# are computed from.
-_SEQUENCE_SCHEMA = T.StructType(
-    [
-        T.StructField("vector", T.StringType()),
-        T.StructField("month", T.DateType()),
-        T.StructField("landed_at", T.TimestampType()),
-        T.StructField("delivery_id", T.LongType()),
-        T.StructField("line_no", T.IntegerType()),
-        T.StructField("value_mwh", T.DoubleType()),
-    ]
-)
-
+ALERT_COLUMNS = ("vector", "month", "delivery_id", "prev_value", "new_value")
 REVISION_ALERT_RATIO = 0.10
 
 
 def _sequence_rows(batch: DataFrame) -> DataFrame:
     """One row per delivered line of a series month (exact repeats once), NaN as null."""
-    return (
-        current.with_month(batch)
-        .select(
-            "vector",
-            "month",
-            "landed_at",
-            "delivery_id",
-            "line_no",
-            nan_to_null("value_mwh").alias("value_mwh"),
-        )
-        .dropDuplicates(["delivery_id", "line_no"])
-    )
+    value = nan_to_null("value_mwh").alias("value_mwh")
+    return _lines_once(current.with_month(batch).select("vector", "month", "landed_at", "delivery_id", "line_no", value))
+
+
+def _lines_once(rows: DataFrame) -> DataFrame:
+    return rows.dropDuplicates(["delivery_id", "line_no"])
 
 
 def alerts_from_sequences(rows: DataFrame, ratio: float = REVISION_ALERT_RATIO) -> DataFrame:
@@ -262,22 +206,83 @@ def alerts_from_sequences(rows: DataFrame, ratio: float = REVISION_ALERT_RATIO)
         & (F.col("prev_value") != 0)
         & (F.abs(F.col("new_value") - F.col("prev_value")) > F.lit(ratio) * F.abs(F.col("prev_value")))
     )
-    return with_prev.where(moved).select(*ALERT_SCHEMA.fieldNames())
+    return with_prev.where(moved).select(*ALERT_COLUMNS)
 
 
 def revision_alerts(spark: SparkSession, raw_path: str, root: str) -> DataFrame:
     """Revisions moving a series month's value by more than ten percent.
 
-    Each micro-batch appends its series-month rows (exact repeats once) to the
-    stored state; the alerts follow from the state in landing order, so a delivery
-    that arrives late takes its place in the sequence and the result does not
-    depend on arrival order. A line replayed in a later batch is counted once.
+    The stored state holds the values of each series month in landing order, so that a delivery
+    that arrives late takes its place among them. A micro-batch adds its lines, each once, and
+    stores the alerts of the months that it touches anew.
     """
-    folder = f"{root}/state"
+    schemas = {
+        STATE: "vector string, month date, landed_at timestamp, delivery_id long, line_no int, value_mwh double",
+        "alerts": "vector string, month date, delivery_id long, prev_value double, new_value double",
+    }
+    table = MonthlyTable(spark, f"{root}/table", schemas, _lines_once, {"alerts": alerts_from_sequences})
     stream = raw_stream(spark, raw_path)
-    drain(
-        stream.writeStream.foreachBatch(_batch_writer(folder, lambda b: {"rows": _sequence_rows(b)})),
-        f"{root}/_progress",
+    drain(stream.writeStream.foreachBatch(lambda b, k: table.update(_sequence_rows(b), k)), f"{root}/_progress")
+    return table.read("alerts")
+
+
+# ---- late deliveries ------------------------------------------------------
+
+
+def late_delivery_report(spark: SparkSession, raw_path: str, arrivals: DataFrame, root: str) -> DataFrame:
+    """Per delivery: the series months it carries and revises, and how far it lags the newest one seen.
+
+    Deliveries arrive at their least `arrived_at` in `arrivals`, or else when they landed, in
+    order of that time and delivery_id. A series month is revised if a delivery that arrived before
+    carries it too. The stored state has each series month of each delivery once, so repeated
+    lines, hand-overs and batches change nothing, nor does the order in which files are read.
+    """
+    carried = MonthlyTable(spark, f"{root}/carried", {STATE: "vector string, month date, delivery_id long"}, DataFrame.distinct)
+    folder = f"{root}/deliveries"
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        batch.groupBy("delivery_id").agg(F.max("landed_at").alias("landed_at")).write.mode("overwrite").parquet(
+            f"{folder}/landed/{BATCH_COLUMN}={batch_id}"
+        )
+        carried.update(current.with_month(batch).select("vector", "month", "delivery_id").distinct(), batch_id)
+
+    drain(raw_stream(spark, raw_path).writeStream.foreachBatch(take), f"{root}/_progress")
+    landed_schema = T.StructType([T.StructField("delivery_id", T.LongType()), T.StructField("landed_at", T.TimestampType())])
+    landed = _read_batches(spark, folder, "landed", landed_schema).groupBy("delivery_id").agg(F.max("landed_at").alias("landed_at"))
+    handed_over = arrivals.groupBy("delivery_id").agg(F.min("arrived_at").alias("arrived_at"))
+    deliveries = materialize(
+        landed.join(handed_over, "delivery_id", "left").withColumn("arrived_at", F.coalesce("arrived_at", "landed_at"))
     )
-    rows = _read_batches(spark, folder, "rows", _SEQUENCE_SCHEMA).dropDuplicates(["delivery_id", "line_no"])
-    return alerts_from_sequences(rows)
+    return _with_lag(deliveries).join(_revised_counts(carried.read(), deliveries), "delivery_id", "left").select(
+        "delivery_id",
+        "landed_at",
+        "arrived_at",
+        F.coalesce("n_series_months", F.lit(0)).cast("long").alias("n_series_months"),
+        F.coalesce("n_revised", F.lit(0)).cast("long").alias("n_revised"),
+        "lag_seconds",
+    )
+
+
+def _revised_counts(carried: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per delivery, its series months and those that aren't the first of their kind."""
+    arrived = carried.join(deliveries.select("delivery_id", "arrived_at"), "delivery_id")
+    firsts = arrived.groupBy("vector", "month").agg(F.min(F.struct("arrived_at", "delivery_id")).getField("delivery_id").alias("delivery_id"))
+    firsts = firsts.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("n_first"))
+    counts = carried.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("n_series_months"))
+    revised = F.col("n_series_months") - F.coalesce("n_first", F.lit(0))
+    return counts.join(firsts, "delivery_id", "left").select("delivery_id", "n_series_months", revised.alias("n_revised"))
+
+
+def _with_lag(deliveries: DataFrame) -> DataFrame:
+    """Deliveries with the seconds from their landing to the newest one among those that arrived before.
+
+    The newest of earlier days comes from one row per day, so no task holds all deliveries.
+    """
+    dated = deliveries.withColumn("day", utc_date("arrived_at"))
+    days = dated.groupBy("day").agg(F.max("landed_at").alias("newest"))
+    earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("day", F.max("newest").over(earlier_days).alias("of_earlier_days"))
+    same_day = Window.partitionBy("day").orderBy("arrived_at", "delivery_id").rowsBetween(Window.unboundedPreceding, -1)
+    newest = F.greatest("of_earlier_days", F.max("landed_at").over(same_day))
+    lag = F.floor((utc_micros(newest) - utc_micros("landed_at")) / 1_000_000)
+    return dated.join(days, "day").withColumn("lag_seconds", F.greatest(F.coalesce(lag, F.lit(0)), F.lit(0)).cast("long")).drop("day")
