@@ -481,16 +481,13 @@ def series_gaps(spark, source_dir):
 def quarantine_bad_rows(spark, source_dir):
     """Store quarantined lines with their reasons and the accepted rows; return the former."""
     raw = _raw(spark, source_dir)
-    lines = audit.line_reasons(raw)
     from genmart.sources import store
 
     root = store_root(spark, "quarantine", source_dir)
 
     def write(folder: str) -> None:
-        lines.write.parquet(f"{folder}/_lines")
-        staged = spark.read.parquet(f"{folder}/_lines")
-        audit.quarantined_lines(staged).write.parquet(f"{folder}/quarantined")
-        audit.accepted_rows(staged, raw.columns).write.parquet(f"{folder}/accepted")
+        audit.quarantined_lines(raw).write.parquet(f"{folder}/quarantined")
+        audit.accepted_rows(raw).write.parquet(f"{folder}/accepted")
 
     folder = store.publish(spark, root, write)
     return spark.read.parquet(f"{folder}/quarantined")

@@ -4,12 +4,14 @@ and a quarantine split of bad rows."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genmart.functions.months import is_valid_month, parse_month, utc_month
+from genmart.functions.months import parse_month, utc_month
 from genmart.functions.values import is_missing
+from genmart.operators.current import newest_per_key
 from genmart.operators.rollups import dimension_column
 from genmart.spec import DEFAULT_SPEC, Spec
 
@@ -141,50 +143,35 @@ REASONS = (
 )
 
 
-def line_reasons(raw: DataFrame, spec: Spec = DEFAULT_SPEC, as_of: dt.date | None = None) -> DataFrame:
-    """Per (delivery_id, line_no): copies, the line's values and every reason it fails."""
-    month = parse_month("ref_date")
+def _failures(spec: Spec, as_of: dt.date | None) -> Column:
+    """A bit for each of REASONS that a row fails by itself."""
+    month, value = parse_month("ref_date"), F.col("value_mwh")
     cutoff = F.add_months(F.lit(as_of or spec.as_of), spec.future_months_allowed)
-    value = F.col("value_mwh")
-    flagged = raw.withColumn(
-        "_row_reasons",
-        F.array_compact(
-            F.array(
-                F.when(F.col("ref_date").isNull() | (F.col("ref_date") == "") | ~is_valid_month("ref_date"), F.lit("bad_month")),
-                F.when(value < F.lit(spec.anomaly_threshold_mwh), F.lit("below_threshold")),
-                F.when(month > cutoff, F.lit("future_month")),
-                F.when(is_missing("value_mwh"), F.lit("missing_value")),
-                F.when(
-                    F.col("geo").isNull() | F.col("producer_class").isNull() | F.col("generation_type").isNull(),
-                    F.lit("null_label"),
-                ),
-            )
-        ),
-    )
-    columns = [c for c in raw.columns if c not in ("delivery_id", "line_no")]
-    lines = flagged.groupBy("delivery_id", "line_no").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.any_value(F.struct(*columns, "_row_reasons")).alias("row"),
-    )
-    reasons = F.array_sort(
-        F.concat(
-            F.col("row._row_reasons"),
-            F.when(F.col("copies") > 1, F.array(F.lit("repeated_line"))).otherwise(
-                F.array().cast("array<string>")
-            ),
-        )
-    )
-    return lines.withColumn("reasons", reasons)
+    checks = {
+        "bad_month": month.isNull(),
+        "below_threshold": value < spec.anomaly_threshold_mwh,
+        "future_month": month > cutoff,
+        "missing_value": is_missing("value_mwh"),
+        "null_label": F.col("geo").isNull() | F.col("producer_class").isNull() | F.col("generation_type").isNull(),
+    }
+    bits = [F.when(check, 1 << REASONS.index(name)).otherwise(0) for name, check in checks.items()]
+    return reduce(Column.bitwiseOR, bits)
 
 
-def quarantined_lines(lines: DataFrame) -> DataFrame:
-    """Lines with at least one reason, their reasons and copies."""
-    return lines.where(F.size("reasons") > 0).select("delivery_id", "line_no", "reasons", "copies")
+def quarantined_lines(raw: DataFrame, spec: Spec = DEFAULT_SPEC, as_of: dt.date | None = None) -> DataFrame:
+    """Per bad (delivery_id, line_no): every reason it fails, in alphabetical order, and its copies.
 
-
-def accepted_rows(lines: DataFrame, raw_columns: list[str]) -> DataFrame:
-    """One copy of each line whose only reason, if any, is a repeated landing."""
-    ok = F.size(F.array_remove("reasons", "repeated_line")) == 0
-    return lines.where(ok).select(
-        *[F.col(c) if c in ("delivery_id", "line_no") else F.col(f"row.{c}").alias(c) for c in raw_columns]
+    Only the two keys, a count and the reasons as bits are shuffled.
+    """
+    lines = raw.select("delivery_id", "line_no", _failures(spec, as_of).alias("bits")).groupBy("delivery_id", "line_no").agg(
+        F.count(F.lit(1)).alias("copies"), F.bit_or("bits").alias("bits")
     )
+    reasons = [F.when(F.col("bits").bitwiseAND(1 << k) != 0, F.lit(name)) for k, name in enumerate(REASONS[:-1])]
+    reasons.append(F.when(F.col("copies") > 1, F.lit(REASONS[-1])))
+    found = lines.select("delivery_id", "line_no", F.array_compact(F.array(*reasons)).alias("reasons"), "copies")
+    return found.where(F.size("reasons") > 0)
+
+
+def accepted_rows(raw: DataFrame, spec: Spec = DEFAULT_SPEC, as_of: dt.date | None = None) -> DataFrame:
+    """One copy of each line that fails for no reason but a repeated landing."""
+    return newest_per_key(raw.where(_failures(spec, as_of) == 0), ("delivery_id", "line_no"))

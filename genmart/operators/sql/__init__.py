@@ -1,12 +1,13 @@
 """Reference SQL (DuckDB dialect) stating what some queries return.
 
 Each file is named for the query it states and reads the landed tables as views
-of their own names. The tests run these statements with DuckDB over the same
+of their own names. A name in braces stands for the statement of that name. The tests run these statements with DuckDB over the same
 Parquet tables and compare the results with the Spark queries.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
@@ -19,4 +20,5 @@ def reference_sql_names() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """The reference statement of one query."""
-    return (_HERE / f"{name}.sql").read_text(encoding="utf-8")
+    text = (_HERE / f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{([a-z]\w*)\}", lambda inner: reference_sql(inner[1]).rstrip().rstrip(";"), text)

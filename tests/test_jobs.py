@@ -153,3 +153,34 @@ def test_malformed_dates_fail_the_read(spark, tmp_path, date):
     (tmp_path / "bad.csv").write_text(f"date,region,source,generation_mwh,vector\n{date},R,S,1.0,v1\n")
     with pytest.raises(Exception, match="malformed date"):
         feed_csv.scan_clean_csv(spark, str(tmp_path / "bad.csv")).collect()
+
+
+def test_bad_lines_are_set_aside_and_repeats_accepted_once(spark, source):
+    rows = [
+        GOOD[0],
+        GOOD[0],
+        raw_row("2020-1x", None, WIND, float("nan"), line_no=7),
+        raw_row("2027-04", "Ontario", WIND, -150001.0, line_no=8),
+        raw_row("2027-03", "Ontario", WIND, -150000.0, line_no=9),
+    ]
+    folder = source(rows)
+    bad = {r.line_no: (r.reasons, r.copies) for r in jobs.quarantine_bad_rows(spark, folder).collect()}
+    assert bad == {
+        2: (["repeated_line"], 2),
+        7: (["bad_month", "missing_value", "null_label"], 1),
+        8: (["below_threshold", "future_month"], 1),
+    }
+    stored = store.latest_version(spark, jobs.store_root(spark, "quarantine", folder))
+    accepted = spark.read.parquet(f"{stored}/accepted")
+    assert accepted.columns == raw_frame(spark, []).columns
+    assert sorted(r.line_no for r in accepted.collect()) == [2, 9]
+
+
+def test_approximate_figures_stay_within_their_error(spark, source):
+    rows = [raw_row("2020-01", f"area {k % 2}", WIND, float(k), vector=f"v{k}", line_no=k) for k in range(2000)]
+    folder = source(rows)
+    for row in jobs.approx_distinct_series(spark, folder).collect():
+        assert abs(row[1] - 1000) <= 50
+    row = jobs.approx_generation_quantiles(spark, folder).first().asDict()
+    middle, high, top = [v for v in row.values() if isinstance(v, float)][:3]
+    assert abs(middle - 1000) <= 20 and abs(high - 1800) <= 20 and abs(top - 1980) <= 20
