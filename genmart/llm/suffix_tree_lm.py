@@ -26,7 +26,7 @@ DEPTH = 3
 LEAST_SHARE = 2e-6
 #: Bits that a context must save over its suffix for each word known to follow it, and once for itself.
 LEAST_GAIN = 12.0
-#: Tokens are counted in slices of this many bytes of text; what occurs once in a slice isn't sent on.
+#: Tokens are counted in slices of this many bytes of text, and all counts added up.
 _SLICE_BYTES = 4_000_000
 
 #: The end of a text counts as one more word.
@@ -57,7 +57,7 @@ def _longer(context: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 
 def _continuations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of contexts (next: null) and of the words after them, as far as they repeat in a slice."""
+    """Counts of contexts (next: null) and of the words after them."""
     for batch in batches:
         for begin, end in words.slices(batch.column("text"), _SLICE_BYTES):
             tokens, offsets = _tokens(batch.column("text")[begin:end])
@@ -68,14 +68,9 @@ def _continuations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 inside = at - length >= start[at]
                 at, suffix = at[inside], context[inside]
                 context = _longer(suffix, tokens[at - length])
-                found, first, inverse, counts = np.unique(context, return_index=True, return_inverse=True, return_counts=True)
-                again = counts > 1
-                yield _counted(length, found[again], suffix[first[again]], None, counts[again])
-                # Longer contexts can only repeat where this one does.
-                again = again[inverse]
-                at, context, suffix = at[again], context[again], suffix[again]
+                found, first, counts = np.unique(context, return_index=True, return_counts=True)
+                yield _counted(length, found, suffix[first], None, counts)
                 _, first, counts = np.unique(_longer(context, tokens[at]), return_index=True, return_counts=True)
-                first, counts = first[counts > 1], counts[counts > 1]
                 yield _counted(length, context[first], suffix[first], tokens[at[first]], counts)
 
 

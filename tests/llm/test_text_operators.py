@@ -198,3 +198,9 @@ def test_language_scores(spark):
     unseen = [x for x in found.values() if x.held_out and x.doc_id is not None and x.doc_id < 300]
     assert unseen and sum(x.score for x in unseen) > sum(x.base_score for x in unseen)
     assert language_scores(table(spark, [])).count() == 0
+
+
+def test_language_scores_do_not_depend_on_the_partitions(spark):
+    rows = [(k, f"{prose(k, 8)} spread evenly over all texts {prose(k + 900, 5)}") for k in range(60)]
+    one, many = ({x.doc_id: x.score for x in language_scores(table(spark, rows, parts)).collect()} for parts in (1, 60))
+    assert one == pytest.approx(many)
