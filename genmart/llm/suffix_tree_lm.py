@@ -1,18 +1,22 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
 A state of the tree is a context: the last one, two or three words before the next. A context is
-kept where it is frequent enough and predicts the next word clearly better than its shorter suffix.
-Each word is scored by the longest context kept, whose distribution is smoothed with those of its
-suffixes and, at the root, with the frequencies of single words.
+kept where it predicts the next word clearly better than its shorter suffix. Each word is scored by
+the longest context kept, whose distribution is smoothed with those of its suffixes and, at the
+root, with the frequencies of single words.
+
+The tree is a table of word sequences. Each adds a term to the score of a text wherever it occurs:
+what a context leaves to its suffix, or what it tells more about a next word. So a text's score is
+a sum over a join, and neither the tree nor its counts have to fit in one place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,17 +25,25 @@ from genmart.llm.components import checkpointed
 
 #: Longest context in words.
 DEPTH = 3
-#: Words, contexts and continuations below this share of all tokens are left to shorter contexts.
-#: Its reciprocal bounds how many of each there can be, so they fit in every task.
-LEAST_SHARE = 2e-6
+#: A continuation seen once may be chance; from this count on it is learned, however large the corpus is.
+LEAST_COUNT = 2
 #: Bits that a context must save over its suffix for each word known to follow it, and once for itself.
 LEAST_GAIN = 12.0
+#: Sequences with this share of all tokens are looked up on the spot, others by a join; scores are the same.
+#: Its reciprocal bounds how many of each length there can be, so they fit in every task.
+COMMON_SHARE = 1e-6
+#: Sequences are first held against a bitmap of this many bits, so that few without a match are sent.
+FILTER_BITS = 2**26
 #: Tokens are counted in slices of this many bytes of text, and all counts added up.
 _SLICE_BYTES = 4_000_000
+#: A sequence's hash is turned by this many bits before the next word's is added.
+_TURN = 21
 
 #: The end of a text counts as one more word.
 _END = words.hashes_of(np.frombuffer(b"\n", np.uint8), np.array([0]), np.array([1]))[0]
 
+_OWN = "doc_id long, held_out boolean, n_tokens long, n_known long, base double, more double"
+
 
 def held_out(doc_id: Column) -> Column:
     """Whether a document's id keeps it out of training; a missing id does."""
@@ -44,6 +56,22 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, offsets[1:], _END), offsets + np.arange(len(offsets))
 
 
+def _sequences(tokens: np.ndarray, offsets: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For lengths from 1 on, the hash of the sequence that ends at each token, and whether one text holds it."""
+    place = np.arange(len(tokens)) - np.repeat(offsets[:-1], np.diff(offsets))
+    found = tokens
+    for length in range(1, longest + 1):
+        if length > 1:
+            before = np.concatenate([tokens[:1], found[:-1]])
+            found = (before << np.uint64(_TURN) | before >> np.uint64(64 - _TURN)) ^ tokens
+        yield found, place >= length - 1
+
+
+def _followed(sequence: str, word: str) -> Column:
+    """The hash of a sequence with one more word after it, as in `_sequences`."""
+    return F.shiftleft(sequence, _TURN).bitwiseOR(F.shiftrightunsigned(sequence, 64 - _TURN)).bitwiseXOR(F.col(word))
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for begin, end in words.slices(batch.column("text"), _SLICE_BYTES):
@@ -51,121 +79,116 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["word", "n"])
 
 
-def _longer(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """The hash of a context with one more word before it."""
-    return words.mixed(context * np.uint64(0x9E3779B97F4A7C15) + word)
+def _bitmap(sequences: DataFrame) -> np.ndarray:
+    """A bit for each hash in the column `sequence`, put together by Spark; its size doesn't depend on how many there are."""
+    slot = F.col("sequence").bitwiseAND(FILTER_BITS - 1)
+    parts = sequences.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("part")).agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits"))
+    table, bitmap = parts.toArrow(), np.zeros(FILTER_BITS // 64, np.uint64)
+    bitmap[table["part"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
+    return bitmap
 
 
-def _continuations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of contexts (next: null) and of the words after them."""
-    for batch in batches:
-        for begin, end in words.slices(batch.column("text"), _SLICE_BYTES):
-            tokens, offsets = _tokens(batch.column("text")[begin:end])
-            start = np.repeat(offsets[:-1], np.diff(offsets))
-            at = np.arange(len(tokens))
-            context = np.zeros(len(tokens), np.uint64)
-            for length in range(1, DEPTH + 1):
-                inside = at - length >= start[at]
-                at, suffix = at[inside], context[inside]
-                context = _longer(suffix, tokens[at - length])
-                found, first, counts = np.unique(context, return_index=True, return_counts=True)
-                yield _counted(length, found, suffix[first], None, counts)
-                _, first, counts = np.unique(_longer(context, tokens[at]), return_index=True, return_counts=True)
-                yield _counted(length, context[first], suffix[first], tokens[at[first]], counts)
-
-
-def _counted(length: int, context: np.ndarray, suffix: np.ndarray, after: np.ndarray | None, counts: np.ndarray) -> pa.RecordBatch:
-    after = pa.nulls(len(context), pa.int64()) if after is None else pa.array(after.view(np.int64))
-    columns = [pa.array(np.full(len(context), length, np.int64)), pa.array(context.view(np.int64)), pa.array(suffix.view(np.int64)), after, pa.array(counts)]
-    return pa.RecordBatch.from_arrays(columns, ["length", "context", "suffix", "next", "n"])
-
-
-def _found(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each value stands in a sorted table, and whether it does."""
-    if not len(table):
-        return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
-    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
-    return at, table[at] == values
-
-
-def _sorted_by(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
-    order = np.argsort(keys)
-    return [x[order] for x in (keys, *values)]
-
-
-@dataclass
-class SuffixTree:
-    """Frequent words with their base-10 log chances, and by length the contexts kept and their continuations."""
-
-    words: np.ndarray
-    chances: np.ndarray
-    contexts: list[tuple[np.ndarray, np.ndarray]]
-    continuations: list[tuple[np.ndarray, np.ndarray]]
-
-    def score(self, tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's log chance, and its place among the frequent words or -1.
-
-        Only frequent words are known as continuations. A rare word has what its contexts leave to
-        the root; its chance there is still to be added.
-        """
-        start = np.repeat(offsets[:-1], np.diff(offsets))
-        at, context = np.arange(len(tokens)), np.zeros(len(tokens), np.uint64)
-        steps = []
-        for length, (contexts, rests) in enumerate(self.contexts, 1):
-            inside = at - length >= start[at]
-            at, context = at[inside], context[inside]
-            context = _longer(context, tokens[at - length])
-            place, kept = _found(contexts, context)
-            at, context = at[kept], context[kept]
-            steps.append((at, context, rests[place[kept]]))
-        result, done = np.zeros(len(tokens)), np.zeros(len(tokens), bool)
-        for (at, context, rests), (keys, chances) in zip(reversed(steps), reversed(self.continuations), strict=True):
-            todo = ~done[at]
-            at, context, rests = at[todo], context[todo], rests[todo]
-            place, known = _found(keys, _longer(context, tokens[at]))
-            result[at] += np.where(known, chances[place], rests) if len(keys) else rests
-            done[at[known]] = True
-        place, known = _found(self.words, tokens)
-        own = known & ~done
-        result[own] += self.chances[place[own]]
-        return result, np.where(known, place, -1)
-
-
-def suffix_tree(frequent: tuple[np.ndarray, np.ndarray], counts: dict[str, np.ndarray]) -> SuffixTree:
-    """Grow the tree from the chances of frequent words and the counts of `_continuations`."""
-    tree = SuffixTree(*_sorted_by(frequent[0], np.log10(frequent[1])), [], [])
-    root = _sorted_by(*frequent)
+def _may_be_in(bitmap: np.ndarray, values: np.ndarray) -> np.ndarray:
+    slot = values & np.uint64(FILTER_BITS - 1)
+    return (bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+
+
+def _continuations(training: DataFrame, length: int, shorter: DataFrame | None) -> DataFrame:
+    """How often each word follows each context of `length` words, from LEAST_COUNT on.
+
+    A sequence can only be as frequent as the shorter ones in it, so others than `shorter` aren't sent.
+    """
+    known = shorter and training.sparkSession.sparkContext.broadcast(_bitmap(shorter))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, end in words.slices(batch.column("text"), _SLICE_BYTES):
+                tokens, offsets = _tokens(batch.column("text")[begin:end])
+                *_, (context, _), (sequence, inside) = _sequences(tokens, offsets, length + 1)
+                if known:
+                    frequent = _may_be_in(known.value, context)
+                    inside = inside & frequent
+                    inside[1:] &= frequent[:-1]
+                at = np.flatnonzero(inside)
+                _, first, counts = np.unique(sequence[at], return_index=True, return_counts=True)
+                at = at[first]
+                columns = [context[at - 1].view(np.int64), tokens[at].view(np.int64), counts]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["context", "next", "n"])
+
+    counts = training.mapInArrow(count, "context long, next long, n long")
+    return counts.groupBy("context", "next").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
+
+
+def _terms(training: DataFrame, vocabulary: DataFrame, places: int) -> DataFrame:
+    """The tree as rows of (sequence, n, known, base, more): what a sequence adds to a text's sums where it occurs."""
+    chance = (F.col("n") + 1) / F.lit(float(places))
+    level = vocabulary.select(F.col("word").alias("sequence"), F.lit(0).cast("long").alias("suffix"), "n", chance.alias("chance"))
     levels = []
     for length in range(1, DEPTH + 1):
-        total = (counts["length"] == length) & counts["total"]
-        contexts, suffixes, n = _sorted_by(counts["context"][total], counts["suffix"][total], counts["n"][total])
-        own = (counts["length"] == length) & ~counts["total"]
-        context, suffix, after, seen = (counts[x][own] for x in ("context", "suffix", "next", "n"))
-        state, known = _found(contexts, context)
-        state, context, suffix, after, seen = (x[known] for x in (state, context, suffix, after, seen))
-        kinds, listed = np.bincount(state, minlength=len(n)), np.bincount(state, seen, len(n))
+        counts = checkpointed(_continuations(training, length, level.select("sequence") if length > 1 else None))
+        contexts = counts.groupBy("context").agg(F.count("*").alias("kinds"), F.sum("n").alias("listed"))
+        contexts = contexts.join(level.select(F.col("sequence").alias("context"), "suffix", F.col("n").alias("total")), "context")
         # Witten-Bell smoothing: shorter contexts get the rest, and as much again as there are different continuations.
-        rest = (np.maximum(n - listed, 0) + kinds + 1) / (n + kinds + 1)
-        if levels:
-            place, known = _found(levels[-1]["keys"], _longer(suffix, after))
-            lower = np.where(known, levels[-1]["chances"][place], 0.0) if len(levels[-1]["keys"]) else np.zeros(len(after))
-        else:
-            place, known = _found(root[0], after)
-            lower = np.where(known, root[1][place], 0.0) if len(root[0]) else np.zeros(len(after))
-        chance = seen / (n + kinds + 1)[state] + rest[state] * lower
-        gain = np.bincount(state, seen * np.log2(chance / np.maximum(lower, LEAST_SHARE / 100)), len(n)) + np.maximum(n - listed, 0) * np.log2(rest)
-        keys, chance, state = _sorted_by(_longer(context, after), chance, state)
-        levels.append({"contexts": contexts, "suffixes": suffixes, "rest": rest, "kept": gain >= LEAST_GAIN * (kinds + 1), "keys": keys, "chances": chance, "state": state})
-    # A context stays if it, or a longer one that ends with it, tells more than its suffix.
-    for longer, level in zip(levels[:0:-1], levels[-2::-1], strict=True):
-        place, known = _found(level["contexts"], longer["suffixes"])
-        longer["kept"] &= known
-        level["kept"][place[longer["kept"]]] = True
-    for level in levels:
-        kept = level["kept"][level["state"]]
-        tree.contexts.append((level["contexts"][level["kept"]], np.log10(level["rest"][level["kept"]])))
-        tree.continuations.append((level["keys"][kept], np.log10(level["chances"][kept])))
-    return tree
+        contexts = contexts.withColumn("places", F.col("total") + F.col("kinds") + 1).withColumn("rest", (F.col("places") - F.col("listed")) / F.col("places"))
+        lower = level.select(F.col("sequence").alias("lower"), F.col("chance").alias("lower_chance"))
+        rows = counts.join(contexts.select("context", "suffix", "places", "rest"), "context")
+        rows = rows.select("context", "n", "places", "rest", _followed("context", "next").alias("sequence"), _followed("suffix", "next").alias("lower")).join(lower, "lower")
+        rows = rows.withColumn("chance", F.col("n") / F.col("places") + F.col("rest") * F.col("lower_chance"))
+        level = checkpointed(rows.select("sequence", F.col("lower").alias("suffix"), "n", "chance", "context", (F.col("chance") / F.col("lower_chance")).alias("ratio")))
+        gains = level.groupBy("context").agg(F.sum(F.col("n") * F.log2("ratio")).alias("gain"))
+        gain = F.col("gain") + (F.col("total") - F.col("listed")) * F.log2("rest")
+        contexts = contexts.join(gains, "context").select("context", "suffix", "total", "rest", (gain >= LEAST_GAIN * (F.col("kinds") + 1)).alias("tells"))
+        levels.append((level, checkpointed(contexts)))
+
+    zero = F.lit(0.0)
+    terms = vocabulary.select(F.col("word").alias("sequence"), "n", F.lit(1).cast("long").alias("known"), F.log10(F.col("n") + 1).alias("base"), zero.alias("more"))
+    longer = None
+    for level, contexts in reversed(levels):
+        # A context stays if it, or a longer one that ends with it, tells more than its suffix.
+        kept = contexts.where("tells")
+        if longer is not None:
+            kept = contexts.join(kept.select("context").union(longer.select("suffix")).distinct(), "context")
+        longer = kept = checkpointed(kept.select("context", "suffix", "total", F.log10("rest").alias("rest")))
+        own = F.lit(0).cast("long"), zero
+        terms = terms.union(kept.select("context", "total", *own, "rest"))
+        terms = terms.union(level.join(kept.select("context", "rest"), "context").select("sequence", "n", *own, F.log10("ratio") - F.col("rest")))
+    return terms.groupBy("sequence").agg(F.max("n").alias("n"), *(F.sum(x).alias(x) for x in ("known", "base", "more")))
+
+
+def _summed(shared: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds up the common terms of each text (`own`), and lists its sequences that may have others."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, (table, bitmap) = TaskContext.get().partitionId() << 33, shared.value
+        for batch in batches:
+            for begin, end in words.slices(batch.column("text")):
+                tokens, offsets = _tokens(batch.column("text")[begin:end])
+                document = np.repeat(np.arange(end - begin), np.diff(offsets))
+                sums = np.zeros((3, end - begin))
+                for found, inside in _sequences(tokens, offsets, DEPTH + 1):
+                    found, of = found[inside], document[inside]
+                    at = np.searchsorted(table["sequence"], found)
+                    here = table["sequence"][np.minimum(at, len(table["sequence"]) - 1)] == found if len(table["sequence"]) else np.zeros(len(found), bool)
+                    for k, name in enumerate(("known", "base", "more")):
+                        sums[k] += np.bincount(of[here], table[name][at[here]], end - begin)
+                    found, of = found[~here], of[~here]
+                    sent = _may_be_in(bitmap, found)
+                    rows = [pa.array(number + begin + of[sent]), pa.array(found[sent].view(np.int64)), pa.nulls(int(sent.sum()), _own_type())]
+                    yield pa.RecordBatch.from_arrays(rows, ["row", "sequence", "own"])
+                own = batch.slice(begin, end - begin)
+                values = [own.column("doc_id"), own.column("held_out"), pa.array(np.diff(offsets)), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])]
+                row = number + np.arange(begin, end)
+                # The row's own hash stands in for a sequence, so that these rows are spread evenly.
+                spread = words.mixed(row.astype(np.uint64)).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(spread), pa.StructArray.from_arrays(values, fields=list(_own_type()))], ["row", "sequence", "own"])
+            number += len(batch)
+
+    return score
+
+
+def _own_type() -> pa.DataType:
+    kinds = {"long": pa.int64(), "boolean": pa.bool_(), "double": pa.float64()}
+    return pa.struct([(name, kinds[kind]) for name, kind in (x.split() for x in _OWN.split(", "))])
 
 
 def language_scores(documents: DataFrame) -> DataFrame:
@@ -177,48 +200,32 @@ def language_scores(documents: DataFrame) -> DataFrame:
     all training texts), `base_score` (log10 probability by add-one word frequencies) and `score`
     (log10 probability by the suffix tree). Words that training lacks have the same chance each.
     """
-    texts = documents.select("doc_id", "text", held_out(F.col("doc_id")).alias("held_out"))
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", held_out(F.col("doc_id")).alias("held_out"))
     training = texts.where("not held_out").select("text")
     vocabulary = checkpointed(training.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least, places = LEAST_SHARE * tokens, tokens + distinct + 1
-
-    key = ["length", "context", "suffix", "next"]
-    counts = training.mapInArrow(_continuations, "length long, context long, suffix long, next long, n long")
-    counts = counts.groupBy(key).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    counts = counts.withColumns({"total": F.col("next").isNull(), "next": F.coalesce("next", F.lit(0))}).toPandas()
-    table = {x: counts[x].to_numpy() for x in ("length", "n", "total")}
-    table |= {x: counts[x].to_numpy(np.int64).view(np.uint64) for x in ("context", "suffix", "next")}
-    common = vocabulary.where(F.col("n") >= least).toPandas()
-    common = common["word"].to_numpy(np.int64).view(np.uint64), (common["n"].to_numpy(float) + 1) / places
-    tree = documents.sparkSession.sparkContext.broadcast(suffix_tree(common, table))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for begin, end in words.slices(batch.column("text")):
-                found, offsets = _tokens(batch.column("text")[begin:end])
-                scores, place = tree.value.score(found, offsets)
-                common = place >= 0
-                base = np.zeros(len(found))
-                base[common] = tree.value.chances[place[common]]
-                sums = [np.add.reduceat(x, offsets[:-1]) for x in (common.astype(np.int64), base, scores)]
-                rare = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(~common)])[offsets].astype(np.int32), pa.array(found[~common].view(np.int64)))
-                own = batch.slice(begin, end - begin)
-                yield pa.RecordBatch.from_arrays([own.column("doc_id"), own.column("held_out"), pa.array(np.diff(offsets)), *map(pa.array, sums), rare], ["doc_id", "held_out", "n_tokens", "n_known", "base", "score", "rare"])
-
-    # Most tokens are frequent words and scored on the spot; only the others are joined with their counts.
-    partial = texts.mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, rare array<long>")
-    partial = checkpointed(partial.withColumn("row", F.monotonically_increasing_id()))
-    rare = partial.select("row", F.explode("rare").alias("word")).join(vocabulary, "word")
-    # Without a count, a word's chance is one place among all; each count adds its own.
-    sums = rare.groupBy("row").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more"))
-    more = F.coalesce("more", F.lit(0.0)) - F.size("rare") * F.log10(F.lit(float(places)))
-    return partial.join(sums, "row", "left").select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+    places = tokens + distinct + 1
+
+    terms = checkpointed(_terms(training, vocabulary, places))
+    is_common = F.col("n") >= COMMON_SHARE * tokens
+    common = terms.where(is_common).drop("n").toPandas()
+    common = {x: common[x].to_numpy() for x in common}
+    common["sequence"] = common["sequence"].astype(np.int64).view(np.uint64)
+    order = np.argsort(common["sequence"])
+    context, others = documents.sparkSession.sparkContext, terms.where(~is_common)
+    shared = context.broadcast(({k: x[order] for k, x in common.items()}, _bitmap(others)))
+
+    partial = texts.mapInArrow(_summed(shared), f"row long, sequence long, own struct<{_OWN.replace(' ', ':').replace(',:', ',')}>")
+    # A text's own row has no sequence to look up.
+    joined = partial.join(others.select("sequence", "known", "base", "more"), (partial["sequence"] == others["sequence"]) & partial["own"].isNull(), "left")
+    sums = joined.groupBy("row").agg(F.max("own").alias("own"), *(F.coalesce(F.sum(x), F.lit(0)).alias(x) for x in ("known", "base", "more")))
+    base = F.col("own.base") + F.col("base") - F.col("own.n_tokens") * F.log10(F.lit(float(places)))
+    return sums.select(
+        "own.doc_id",
+        "own.held_out",
+        "own.n_tokens",
+        (F.col("own.n_known") + F.col("known")).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + more).alias("base_score"),
-        (F.col("score") + more).alias("score"),
+        base.alias("base_score"),
+        (base + F.col("own.more") + F.col("more")).alias("score"),
     )

@@ -13,7 +13,7 @@ from math import log10
 import numpy as np
 import pytest
 
-from genmart.llm import packing, personal_data, quality
+from genmart.llm import packing, personal_data, quality, suffix_tree_lm
 from genmart.llm.decontamination import contaminated
 from genmart.llm.packing import Limits, pack_documents, pack_examples
 from genmart.llm.piece_counts import PieceCounter, byte_pieces, piece_counts
@@ -204,3 +204,13 @@ def test_language_scores_do_not_depend_on_the_partitions(spark):
     rows = [(k, f"{prose(k, 8)} spread evenly over all texts {prose(k + 900, 5)}") for k in range(60)]
     one, many = ({x.doc_id: x.score for x in language_scores(table(spark, rows, parts)).collect()} for parts in (1, 60))
     assert one == pytest.approx(many)
+
+
+def test_rare_contexts_of_a_large_corpus_are_learned(spark, monkeypatch):
+    filler = [(1000 + k, "same " * 64_000) for k in range(100)]
+    rows = [(k, f"{prose(k, 8)} seldom heard but always alike {prose(k + 900, 5)}") for k in range(5)]
+    found = {x.doc_id: x for x in language_scores(table(spark, [*rows, *filler])).collect()}
+    assert all(found[k].score > found[k].base_score + 8 for k in range(5))
+    monkeypatch.setattr(suffix_tree_lm, "COMMON_SHARE", 0.01)  # nearly all of the tree is joined
+    joined = {x.doc_id: x.score for x in language_scores(table(spark, [*rows, *filler])).collect()}
+    assert joined == pytest.approx({k: x.score for k, x in found.items()})
