@@ -91,9 +91,9 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = checkpointed(texts.mapInArrow(of_documents, "row long, doc_id long, seeds array<long>, at array<long>, words binary"))
     exploded = hits.select("row", F.explode(F.arrays_zip("seeds", "at")).alias("hit")).select("row", F.col("hit.seeds").alias("seed"), F.col("hit.at").alias("at"))
     # Hits of one document and item at the same distance belong to one alignment.
-    aligned = exploded.join(item_seeds, "seed").groupBy("row", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.min("item_at").alias("first"), F.max("item_at").alias("last"))
+    aligned = exploded.join(item_seeds, "seed").groupBy("row", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_set("item_at").alias("hits"))
     pairs = aligned.join(hits.select("row", "doc_id", "words"), "row").join(items.withColumnRenamed("text", "item"), "item_id")
-    overlaps = pairs.select("doc_id", "item_id", "shift", "first", "last", "words", "item").mapInArrow(_overlaps, "doc_id long, item_id long, doc_word long, item_word long, n_words long, n_equal long")
+    overlaps = pairs.select("doc_id", "item_id", "shift", "hits", "words", "item").mapInArrow(_overlaps, "doc_id long, item_id long, doc_word long, item_word long, n_words long, n_equal long")
     longest = overlaps.groupBy("doc_id", "item_id").agg(F.max(F.struct("n_equal", "n_words", "doc_word", "item_word")).alias("best"))
     return longest.select("doc_id", "item_id", "best.doc_word", "best.item_word", "best.n_words", "best.n_equal")
 
@@ -123,10 +123,10 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         hashes, offsets = words.hashed_words(batch.column("item"))
         rows = []
-        for k, (doc_id, item_id, shift, first, last) in enumerate(zip(*(batch.column(x).to_pylist() for x in ("doc_id", "item_id", "shift", "first", "last")), strict=True)):
+        for k, (doc_id, item_id, shift, hits) in enumerate(zip(*(batch.column(x).to_pylist() for x in ("doc_id", "item_id", "shift", "hits")), strict=True)):
             item, text = hashes[offsets[k] : offsets[k + 1]], np.frombuffer(batch.column("words")[k].as_buffer(), np.uint64)
             begin, end = max(0, -shift), min(len(item), len(text) - shift)
-            if best := longest_overlap(item[begin:end] == text[begin + shift : end + shift], first - begin, last - begin):
+            if best := longest_overlap(item[begin:end] == text[begin + shift : end + shift], np.sort(hits) - begin):
                 start, stop, equal = best
                 rows.append((doc_id, item_id, start + begin + shift, start + begin, stop - start, equal))
         columns = list(zip(*rows, strict=True)) or [[]] * 6
@@ -134,17 +134,15 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], names)
 
 
-def longest_overlap(equal: np.ndarray, first: int, last: int) -> tuple[int, int, int] | None:
-    """The longest stretch with enough equal words that holds a seed at `first` or `last`, as (start, stop, equal words)."""
+def longest_overlap(equal: np.ndarray, hits: np.ndarray) -> tuple[int, int, int] | None:
+    """The longest stretch with enough equal words that holds one of the sorted `hits`, as (start, stop, equal words)."""
     # The share of equal words in a stretch is high enough when this sum doesn't fall over it.
     sums = np.concatenate([[0], np.cumsum(np.where(equal, 100 - PERCENT, -PERCENT))])
     reach = np.maximum.accumulate(sums[::-1])[::-1]  # the most that the sum comes to from here on
-    best = None
-    for seed in {first, last}:
-        for start in range(seed + 1):
-            if not equal[start]:
-                continue
-            stop = int(np.searchsorted(-reach, -sums[start], "right")) - 1
-            if stop > seed and stop - start >= MIN_WORDS and (best is None or stop - start > best[1] - best[0]):
-                best = (start, stop)
-    return best and (*best, int(equal[best[0] : best[1]].sum()))
+    starts = np.flatnonzero(equal[: hits[-1] + 1])
+    stops = np.searchsorted(-reach, -sums[starts], "right") - 1
+    sizes = np.where(stops > hits[np.searchsorted(hits, starts)], stops - starts, 0)
+    if not len(sizes) or sizes.max() < MIN_WORDS:
+        return None
+    start, stop = int(starts[sizes.argmax()]), int(stops[sizes.argmax()])
+    return start, stop, int(equal[start:stop].sum())

@@ -124,6 +124,14 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark):
     assert contaminated(table(spark, []), benchmark).count() == 0
 
 
+def test_a_benchmark_passage_between_rewritten_ones_is_found(spark):
+    item = prose(700, 58).split()
+    text = [f"new{k}" if 7 <= k < 19 or 39 <= k < 51 else word for k, word in enumerate(item)]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = contaminated(table(spark, [(5, " ".join(text))]), benchmark).collect()
+    assert [tuple(x) for x in found] == [(5, 1, 19, 19, 25, 20)]
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
