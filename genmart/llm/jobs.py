@@ -8,7 +8,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from genmart.llm import decontamination, exact_dedup, line_dedup, ngram_join, packing, paragraph_dedup, personal_data, piece_counts, quality, suffix_tree_lm
+from genmart.llm import (
+    decontamination,
+    exact_dedup,
+    line_dedup,
+    line_rules,
+    ngram_join,
+    packing,
+    paragraph_dedup,
+    personal_data,
+    piece_counts,
+    quality,
+    ranked_search,
+    suffix_tree_lm,
+    whitening,
+)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -63,3 +77,18 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log-probabilities of all documents under a suffix tree learned from most of them."""
     return suffix_tree_lm.language_scores(_table(spark, source_dir, "documents"))
+
+
+def embedding_whitening(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All vectors of `embeddings` as uncorrelated components of unit variance."""
+    return whitening.whitened_components(_table(spark, source_dir, "embeddings"))
+
+
+def document_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which documents keep enough text of their own, beside the lines that many of their source share."""
+    return line_rules.judged(_table(spark, source_dir, "documents")).drop("version", "lost_lines")
+
+
+def benchmark_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 documents that match each `benchmark` item best."""
+    return ranked_search.ranked_documents(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))

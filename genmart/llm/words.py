@@ -65,9 +65,12 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]
         begin = end
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where each word starts and ends in `data`, and the offsets of each text's words among them."""
-    inside = ~IS_SPACE[data]
+def word_bounds(data: np.ndarray, offsets: np.ndarray, parting: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each word starts and ends in `data`, and the offsets of each text's words among them.
+
+    `parting` says of each byte value whether it parts words.
+    """
+    inside = ~parting[data]
     edges = offsets[:-1][offsets[:-1] < len(data)]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
