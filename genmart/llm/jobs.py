@@ -60,8 +60,8 @@ def repeated_line_removal(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def paragraph_near_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Paragraphs that repeat one of another document, exactly or nearly, with the one that stays."""
-    return paragraph_dedup.repeated_paragraphs(_table(spark, source_dir, "documents"))
+    """Passages that repeat one of another document, exactly or nearly, with the one that stays."""
+    return paragraph_dedup.repeated_passages(_table(spark, source_dir, "documents"))
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:

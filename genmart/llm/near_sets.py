@@ -18,6 +18,8 @@ from genmart.llm.components import checkpointed, components
 
 #: A block of a family holds about this many hashes and sets; two blocks are in memory at once.
 BLOCK_HASHES, BLOCK_SETS = 400_000, 512
+#: The blocks of a large family are dealt to so many tasks at least.
+PARTS = 64
 
 
 def families(keys: DataFrame) -> DataFrame:
@@ -40,20 +42,17 @@ def similar_links(sets: DataFrame, percent: int) -> DataFrame:
 
     A family of one block is compared within the block. In a larger one each block is compared
     together with the first; whatever that doesn't connect with the family's largest group is
-    then compared with every block. Of two similar sets in different groups, one is outside the
-    largest, so no link between groups is missed.
+    packed anew and compared with every block. Of two similar sets in different groups, one is
+    outside the largest, so no link between groups is missed. Copies of the first block, and of what
+    is packed anew, go to PARTS tasks, so that none has to read a whole family.
     """
-    size = F.length("hashes") / 8
-    totals = sets.groupBy("family").agg(F.sum(size).alias("total"), F.count("*").alias("members")).where("members > 1")
-    blocks = F.ceil(F.greatest(F.col("total") / BLOCK_HASHES, F.col("members") / BLOCK_SETS)).cast("int")
-    placed = sets.join(totals.select("family", blocks.alias("blocks")), "family")
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block")
-    packed = checkpointed(_packed(placed.select("family", "blocks", block, "node", "hashes")))
+    packed = checkpointed(_packed(sets, least=2))
 
     alone = packed.where("blocks = 1").select("members", F.lit(None).cast(packed.schema["members"].dataType).alias("others"))
-    large = packed.where("blocks > 1").drop("blocks")
-    first = large.where("block = 0").select("family", F.col("members").alias("others"))
-    own = large.join(first, "family", "left").select("members", F.when(F.col("block") > 0, F.col("others")).alias("others"))
+    large = packed.where("blocks > 1").withColumn("part", F.pmod("block", F.lit(PARTS)))
+    parts = F.explode(F.sequence(F.lit(0), F.least(F.col("blocks"), F.lit(PARTS)) - 1)).alias("part")
+    first = large.where("block = 0").select("family", parts, F.col("members").alias("others"))
+    own = large.join(first, ["family", "part"]).select("members", F.when(F.col("block") > 0, F.col("others")).alias("others"))
     links = checkpointed(_compared(alone.unionByName(own), percent, all_members=False))
     if large.isEmpty():
         return links
@@ -64,14 +63,22 @@ def similar_links(sets: DataFrame, percent: int) -> DataFrame:
     largest = sizes.groupBy("family").agg(F.max(F.struct("count", "component")).alias("largest"))
     outside = groups.join(largest, "family").where("component != largest.component")
     outside = outside.groupBy("family", "block").agg(F.collect_set("node").alias("chosen"))
-    chosen = F.filter("members", lambda x: F.array_contains("chosen", x["node"])).alias("members")
-    rest = large.join(outside, ["family", "block"]).select("family", chosen)
-    return links.unionByName(_compared(rest.join(large.select("family", F.col("members").alias("others")), "family"), percent, all_members=True))
-
-
-def _packed(rows: DataFrame) -> DataFrame:
+    chosen = F.filter("members", lambda x: F.array_contains("chosen", x["node"]))
+    rest = large.join(outside, ["family", "block"]).select("family", F.inline(chosen))
+    counts = large.groupBy("family").agg(F.max("blocks").alias("blocks"))
+    rest = _packed(rest, least=1).drop("blocks").join(counts, "family").select("family", parts, "members")
+    others = large.select("family", "part", F.col("members").alias("others"))
+    return links.unionByName(_compared(rest.join(others, ["family", "part"]), percent, all_members=True))
+
+
+def _packed(sets: DataFrame, least: int) -> DataFrame:
+    """The sets of each family with at least so many, in as few blocks as hold them."""
+    totals = sets.groupBy("family").agg(F.sum(F.length("hashes") / 8).alias("total"), F.count("*").alias("count")).where(F.col("count") >= least)
+    blocks = F.ceil(F.greatest(F.col("total") / BLOCK_HASHES, F.col("count") / BLOCK_SETS)).cast("int")
+    placed = sets.join(totals.select("family", blocks.alias("blocks")), "family")
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block")
     members = F.collect_list(F.struct("node", "hashes")).alias("members")
-    return rows.groupBy("family", "blocks", "block").agg(members)
+    return placed.select("family", "blocks", block, "node", "hashes").groupBy("family", "blocks", "block").agg(members)
 
 
 def _compared(blocks: DataFrame, percent: int, *, all_members: bool) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from genmart.llm import words
 from genmart.llm.components import checkpointed, components
+from genmart.llm.large_groups import with_groups
 from genmart.llm.near_sets import families, similar_links
 
 #: Under so many orders at once two sets must have the same first token to be candidates.
@@ -93,5 +94,6 @@ def ngram_groups(documents: DataFrame, *, width: int = 5, percent: int = 80) ->
     sets = chosen.join(texts, "doc_id").select("node", "family", "text").mapInArrow(unpack, "node long, family long, hashes binary")
     groups = components(similar_links(sets, percent))
     placed = described.join(groups, "node", "left").select("doc_id", "n_shingles", F.coalesce("component", "node").alias("group"))
-    smallest = placed.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return placed.join(smallest, "group", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    smallest = placed.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("members"))
+    found = with_groups(placed.withColumnRenamed("group", "key"), checkpointed(smallest.where("members > 1").withColumnRenamed("group", "key")), "key", F.xxhash64("doc_id"))
+    return found.select("doc_id", "n_shingles", F.coalesce("group.component_id", "doc_id").alias("component_id"))

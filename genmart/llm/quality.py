@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,8 @@ from genmart.llm.components import checkpointed
 FEATURES, KERNEL_WIDTH, PENALTY = 384, 4.0, 1e-4
 #: Documents with a score below this are rejected.
 THRESHOLD = 0.3
-#: The normal equations of so many groups of rows are added up at the driver.
-SUMMED_PARTS = 32
+#: A task sums the normal equations of this many rows, and further tasks add up this many sums each.
+SUMMED_ROWS, SUMMED_PARTS = 20_000, 32
 _BINS = 1000
 
 _KINDS = ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t\r", "\n", ".,", ";:'\"?()-", "!", "|", "*#$%&", "{}<>[]@~^=_+\\/`"]
@@ -131,8 +132,19 @@ def trained(statistics_of: DataFrame, labels: DataFrame) -> QualityModel:
             total += features.T @ np.column_stack([features, label])
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
 
-    parts = fitted.select("statistics", "label").repartition(SUMMED_PARTS).mapInArrow(equations, "total binary").collect()
-    total = sum(np.frombuffer(x.total).reshape(FEATURES + 1, FEATURES + 2) for x in parts)
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((FEATURES + 1) * (FEATURES + 2))
+        for batch in batches:
+            for part in batch.column("total"):
+                total += np.frombuffer(part.as_buffer())
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
+
+    parts = ceil(moments[0] / SUMMED_ROWS)
+    sums = fitted.select("statistics", "label").repartition(parts).mapInArrow(equations, "total binary")
+    while parts > 1:
+        parts = ceil(parts / SUMMED_PARTS)
+        sums = sums.repartition(parts).mapInArrow(added, "total binary")
+    total = np.frombuffer(sums.first().total).reshape(FEATURES + 1, FEATURES + 2)
     penalty = PENALTY * moments[0] * np.diag([1.0] * FEATURES + [0.0])
     weights = np.linalg.solve(total[:, :-1] + penalty + 1e-9 * np.eye(FEATURES + 1), total[:, -1])
     model = QualityModel(model.mean, model.scale, weights)

@@ -7,13 +7,15 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from genmart.llm import line_dedup, near_sets
 from genmart.llm.components import components
 from genmart.llm.exact_dedup import exact_duplicates, golomb_decoded, golomb_encoded
+from genmart.llm.large_groups import with_groups
 from genmart.llm.line_dedup import without_repeated_lines
 from genmart.llm.ngram_join import ngram_groups
-from genmart.llm.paragraph_dedup import repeated_paragraphs
+from genmart.llm.paragraph_dedup import repeated_passages
 
 SCHEMA = "doc_id long, text string, keep_id long, node string"
 
@@ -27,7 +29,7 @@ def table(spark, rows, parts=3):
     return spark.createDataFrame([(*row, 7, "x") for row in rows], SCHEMA).repartition(parts)
 
 
-@pytest.mark.parametrize("operator", [exact_duplicates, ngram_groups, repeated_paragraphs, without_repeated_lines])
+@pytest.mark.parametrize("operator", [exact_duplicates, ngram_groups, repeated_passages, without_repeated_lines])
 def test_an_empty_table_gives_no_rows(spark, operator):
     assert operator(table(spark, [])).count() == 0
 
@@ -96,17 +98,64 @@ def test_ngram_groups_are_those_of_all_pairs(spark, monkeypatch, width, percent)
     assert found == brute_force_groups(rows, width, percent)
 
 
-def test_repeated_paragraphs_are_found_and_others_left_alone(spark):
+def test_alike_paragraphs_are_found_and_others_left_alone(spark):
     passage, near = words(5, 60), words(5, 60)
     near[30] = "changed"
     short = " ".join(words(6, 12))
     rows = [(k, "\n".join([" ".join(words(k + 50, 30)), short])) for k in range(10)]
     rows += [(20, " ".join(passage)), (21, "intro\n" + " ".join(near) + "\nend"), (22, " ".join(passage).upper()), (23, None), (None, " ".join(passage))]
-    # The same 60 words over three lines, with a short one between them.
-    lines = [" ".join(words(7, 20)), "ok", " ".join(words(8, 20)), " ".join(words(9, 20))]
-    rows += [(30, "\n".join(lines)), (31, "\n".join(["other", *lines]))]
-    found = {(x.doc_id, x.paragraph): (x.keep_doc_id, x.keep_paragraph) for x in repeated_paragraphs(table(spark, rows)).collect()}
-    assert found == {(21, 1): (20, 0), (22, 0): (20, 0), (31, 1): (30, 0), (31, 3): (30, 2), (31, 4): (30, 3)}
+    rows += [(24, ""), (25, "one word " * 40_000), (20, " ".join(passage))]
+    found = {(x.doc_id, x.word): (x.n_words, x.keep_doc_id, x.keep_word) for x in repeated_passages(table(spark, rows)).collect()}
+    assert {k: v for k, v in found.items() if k[0] != 25} == {(21, 1): (60, 20, 0), (22, 0): (60, 20, 0)}
+    assert all(keep == 25 for (doc, _), (_, keep, _) in found.items() if doc == 25)
+
+
+def longest_shared_run(a, b):
+    """How many words in a row both have at most, and where they start in `a`."""
+    best, before = (0, 0), [0] * (len(b) + 1)
+    for i, x in enumerate(a):
+        row = [0] * (len(b) + 1)
+        for j, y in enumerate(b):
+            if x == y:
+                row[j + 1] = before[j] + 1
+                best = max(best, (row[j + 1], i - row[j + 1] + 1))
+        before = row
+    return best
+
+
+def test_passages_agree_with_brute_force(spark):
+    """Passages of 20 to 90 words, put into other texts with line breaks anywhere."""
+    made, texts = random.Random(12), []
+    for k in range(60):
+        content = words(1000 + k, made.randrange(20, 150))
+        if k % 3:
+            passage, at = words(k // 6, 100)[: made.randrange(20, 90)], made.randrange(len(content))
+            content[at:at] = passage
+        texts.append(content)
+    rows = [(k, "".join(x + made.choice(["\n"] + [" "] * made.choice([3, 100])) for x in text)) for k, text in enumerate(texts)]
+    found = {}
+    for row in repeated_passages(table(spark, rows)).collect():
+        found.setdefault(row.doc_id, []).append(row)
+    long = 0
+    for k, text in enumerate(texts):
+        size, start = max((longest_shared_run(text, x) for x in texts[:k]), default=(0, 0))
+        if size >= 50:
+            long += 1
+            assert any(x.word < start + size and x.word + x.n_words > start for x in found[k])
+        if size < 32:
+            assert k not in found
+        for x in found.get(k, []):
+            assert texts[x.keep_doc_id][x.keep_word : x.keep_word + 32] == text[x.word : x.word + 32]
+    assert long > 10
+
+
+def test_a_large_group_is_joined_like_others(spark):
+    rows = spark.createDataFrame([(k, 7 if k % 3 else k) for k in range(5000)] + [(9000, None)], "id long, key long").repartition(4)
+    groups = spark.createDataFrame([(7, "large", 3334), (6, "small", 1), (12, "small", 1)], "key long, name string, members long")
+    joined = with_groups(rows, groups, "key", F.xxhash64("id"))
+    assert joined.columns == ["id", "key", "group"]
+    names = {x.id: x.group and x.group.name for x in joined.collect()}
+    assert names == {k: "large" if k % 3 else "small" if k in (6, 12) else None for k in range(5000)} | {9000: None}
 
 
 def test_later_runs_of_lines_go(spark):
