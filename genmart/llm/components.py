@@ -1,12 +1,13 @@
 """Connected components of a graph given as a table of links, without gathering it anywhere.
 
-Every round replaces the links of a node by links to its smallest neighbour. Rounds follow each
-other through reliable checkpoints, so a lost executor costs no more than the round it was in.
+Every round hangs nodes on smaller ones that they are linked with, until each hangs on the smallest
+of its component. Rounds follow each other through reliable checkpoints, so a lost executor costs no
+more than the round it was in.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -30,20 +31,19 @@ def components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     edges = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("to"))
-    edges, before = checkpointed(edges.distinct()), None
+    edges = checkpointed(edges.distinct())
+    own = Window.partitionBy("node")
     while True:
-        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "to"))).first()
-        if state == before or state[0] == 0:
+        # What a node hangs on may hang on a smaller one itself; then the node does too.
+        least = edges.groupBy(F.col("node").alias("above")).agg(F.min("to").alias("least"))
+        moved = edges.join(least, F.col("to") == F.col("above"), "left").select("node", F.coalesce("least", "to").alias("to"), F.col("least").isNotNull().alias("moved"))
+        # Of several nodes that one hangs on, the smallest stays, and the others hang on it.
+        moved = moved.groupBy("node", "to").agg(F.max("moved").alias("moved")).withColumn("least", F.min("to").over(own))
+        is_least = F.col("to") == F.col("least")
+        moved = moved.select(F.when(is_least, F.col("node")).otherwise(F.col("to")).alias("node"), F.col("least").alias("to"), (F.col("moved") | ~is_least).alias("moved"))
+        moved = checkpointed(moved)
+        edges = moved.drop("moved")
+        if not moved.agg(F.max("moved")).first()[0]:
             break
-        before = state
-        both = edges.unionByName(edges.select(F.col("to").alias("node"), F.col("node").alias("to")))
-        nearest = both.groupBy("node").agg(F.min("to").alias("least"))
-        nearest = nearest.select("node", F.least("node", "least").alias("least"))
-        # Every larger neighbour of a node now hangs on the node's smallest neighbour.
-        larger = both.join(nearest, "node").where("to > node").select(F.col("to").alias("node"), F.col("least").alias("to"))
-        least = larger.groupBy("node").agg(F.min("to").alias("least"))
-        # Every smaller neighbour hangs on the smallest one, and so does the node itself.
-        smaller = larger.join(least, "node").where("to != least").select(F.col("to").alias("node"), F.col("least").alias("to"))
-        edges = checkpointed(smaller.unionByName(least.withColumnRenamed("least", "to")).distinct())
     smallest = edges.select(F.col("to").alias("node"), F.col("to").alias("component")).distinct()
     return edges.withColumnRenamed("to", "component").unionByName(smallest)

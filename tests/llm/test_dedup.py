@@ -60,6 +60,18 @@ def test_components_connect_chains(spark):
     assert sorted(map(tuple, components(links).collect())) == sorted(expected.items())
 
 
+@pytest.mark.parametrize("n_links", [0, 150, 400])
+def test_components_of_random_links(spark, n_links):
+    made, of = random.Random(n_links), {k: k for k in range(300)}
+    links = [(made.randrange(300), made.randrange(300)) for _ in range(n_links)] + [(299, k) for k in range(0, 100, 7) if n_links]
+    for a, b in links * 2:
+        low, high = sorted((of[a], of[b]))
+        of = {k: low if x == high else x for k, x in of.items()}
+    linked = {x for a, b in links for x in (a, b) if a != b}
+    found = components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted(map(tuple, found)) == sorted((k, of[k]) for k in linked)
+
+
 def brute_force_groups(rows, width, percent):
     sets = []
     for _, text in rows:
