@@ -20,7 +20,7 @@ from genmart.llm.components import checkpointed
 
 #: Word positions that count (1) or are ignored (0) in each kind of seed.
 MASKS = ("111111", "1101100101", "11100010011")
-#: An overlap counts from this many words on, of which at least PERCENT must be equal.
+#: An overlap counts from this many words on, of which at least PERCENT must be equal. Shorter items must be there whole.
 MIN_WORDS, PERCENT = 13, 80
 #: Documents are first held against a bitmap of this many bits, whatever the size of the benchmark.
 FILTER_BITS = 2**26
@@ -44,8 +44,9 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     `documents` needs `doc_id` (long) and `text`, `benchmark` needs `item_id` (long) and `text`.
     One row per document and item that overlap: `doc_id`, `item_id`, the longest overlap's
     `doc_word` and `item_word` (where it starts), `n_words` and `n_equal`. An overlap has at least
-    MIN_WORDS words, of which PERCENT are equal, and lies around a common seed. ASCII letters count
-    in lower case. Shorter items, empty texts and nulls overlap with nothing. Rows with a null
+    MIN_WORDS words, of which PERCENT are equal, and lies around a common seed. Of a shorter item all
+    words must be there in a row. ASCII letters count in lower case. Items of fewer words than a seed
+    has are everyday phrases; they, empty texts and nulls overlap with nothing. Rows with a null
     doc_id or item_id are ignored; a doc_id on several texts stands for all of them.
     """
 
@@ -126,7 +127,12 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k, (doc_id, item_id, shift, hits) in enumerate(zip(*(batch.column(x).to_pylist() for x in ("doc_id", "item_id", "shift", "hits")), strict=True)):
             item, text = hashes[offsets[k] : offsets[k + 1]], np.frombuffer(batch.column("words")[k].as_buffer(), np.uint64)
             begin, end = max(0, -shift), min(len(item), len(text) - shift)
-            if best := longest_overlap(item[begin:end] == text[begin + shift : end + shift], np.sort(hits) - begin):
+            equal = item[begin:end] == text[begin + shift : end + shift]
+            if len(item) < MIN_WORDS:
+                best = (0, len(item), len(item)) if len(equal) == len(item) and equal.all() else None
+            else:
+                best = longest_overlap(equal, np.sort(hits) - begin)
+            if best:
                 start, stop, equal = best
                 rows.append((doc_id, item_id, start + begin + shift, start + begin, stop - start, equal))
         columns = list(zip(*rows, strict=True)) or [[]] * 6

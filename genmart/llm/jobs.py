@@ -44,6 +44,12 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return packing.pack_documents(_table(spark, source_dir, "documents"), packing.tokenizer_path("byte_bpe_50k.tiktoken"))
 
 
+def packed_conversations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All conversations in sequences of at most 1,024 tokens, 8 conversations and 768 tokens of answers."""
+    lengths = packing.conversation_lengths(_table(spark, source_dir, "conversations"), packing.tokenizer_path("byte_bpe_50k.tiktoken"))
+    return packing.pack_examples(lengths, packing.Limits(tokens=1024, segments=8, loss_tokens=768))
+
+
 def benchmark_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Passages of `benchmark` items in documents, with a few words replaced or none."""
     return decontamination.contaminated(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))

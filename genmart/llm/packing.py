@@ -19,9 +19,12 @@ import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-#: Each task remembers the ids of this many words at most; then it starts anew.
-REMEMBERED_WORDS = 400_000
+#: Each task remembers the ids of this many words at most, none longer than this many characters; then it starts anew.
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 400_000, 64
+#: This string is one token, the first after all ranks, wherever a text has it.
+END_OF_TEXT = "<|endoftext|>"
 
 #: Runs of letters, digits or other characters, each with the space before it, and English clitics.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -132,7 +135,11 @@ class TokenIds(dict):
         self.encoding = None
 
     def of(self, text: str) -> bytes:
-        """The ids of a whole text; strings that look like special tokens are ordinary text."""
+        """The ids of a whole text."""
+        end = np.array([len(self.ranks)], "<u4").tobytes()
+        return end.join(map(self._ordinary, text.split(END_OF_TEXT)))
+
+    def _ordinary(self, text: str) -> bytes:
         parts = text.split(" ")
         try:
             return self.encoded(parts[0]) + b"".join(map(self.__getitem__, parts[1:]))
@@ -144,7 +151,9 @@ class TokenIds(dict):
             raise KeyError(part)
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        ids = self[part] = self.encoded(" " + part)
+        ids = self.encoded(" " + part)
+        if len(part) <= REMEMBERED_LENGTH:
+            self[part] = ids
         return ids
 
     def encoded(self, text: str) -> bytes:
@@ -247,3 +256,24 @@ def _unpadded(sequences: list[list], tokens: int) -> list[list]:
 def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
     """A file in a folder of tokenizers, by default the folder that TOKENIZER_DIR names."""
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
+def conversation_lengths(conversations: DataFrame, ranks_file: str, *, answering: str = "assistant") -> DataFrame:
+    """The length of each conversation in tokens, as examples for `pack_examples`.
+
+    `conversations` needs `conv_id` (long), `role` and `text`, one row per turn. Each turn ends with
+    one more token; null and empty texts have only that. One row per conversation: `example_id`,
+    `n_tokens` and `loss_tokens`, those of the turns with the role `answering`. Rows with a null
+    conv_id are ignored; repeated rows are further turns.
+    """
+    ids = TokenIds(ranks_file)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = [len(ids.of(text or "")) // 4 + 1 for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("conv_id"), batch.column("answers"), pa.array(sizes, pa.int64())], ["conv_id", "answers", "n"])
+
+    answers = F.coalesce(F.col("role") == answering, F.lit(False)).alias("answers")
+    turns = conversations.where("conv_id is not null").select("conv_id", answers, "text").mapInArrow(count, "conv_id long, answers boolean, n long")
+    loss = F.sum(F.when(F.col("answers"), F.col("n")).otherwise(0)).alias("loss_tokens")
+    return turns.groupBy(F.col("conv_id").alias("example_id")).agg(F.sum("n").alias("n_tokens"), loss)

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 
 #: Each task remembers the counts of this many words at most; then it starts anew.
 REMEMBERED_WORDS = 500_000
+#: Longer words are counted anew each time.
+REMEMBERED_LENGTH = 64
 
 
 def byte_pieces(tokenizer_file: str) -> list[bytes]:
@@ -65,7 +67,9 @@ class PieceCounter(dict):
     def __missing__(self, word: str) -> int:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        count = self[word] = self.count(b" " + word.encode())
+        count = self.count(b" " + word.encode())
+        if len(word) <= REMEMBERED_LENGTH:
+            self[word] = count
         return count
 
     def count(self, word: bytes) -> int:

@@ -72,8 +72,7 @@ def test_packed_pieces_put_the_documents_together(spark, tokenizers_dir):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(packing.tokenizer_path("byte_bpe_50k.json", tokenizers_dir))
-    tokenizer.encode_special_tokens = True
-    rows = [*enumerate(ODD), (50, None), *((100 + k, prose(k, 3 ** (k % 7))) for k in range(60))]
+    rows = [*enumerate(ODD), (50, None), (51, "<|endoftext|>"), (52, "one <|endoftext|><|endoftext|> two<|endoftext"), *((100 + k, prose(k, 3 ** (k % 7))) for k in range(60))]
     packed = pack_documents(table(spark, rows), packing.tokenizer_path("byte_bpe_50k.tiktoken", tokenizers_dir), keep_ids=True).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
     for row in packed:
@@ -124,6 +123,38 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark):
     assert contaminated(table(spark, []), benchmark).count() == 0
 
 
+def test_short_benchmark_items_must_be_there_whole(spark):
+    item = prose(701, 8)
+    benchmark = spark.createDataFrame([(1, item), (2, "of the")], "item_id long, text string")
+    own = prose(702, 30)
+    rows = [(5, f"{own} {item.upper()} of the {own}"), (6, f"{own} {item.rsplit(' ', 1)[0]} other {own}"), (7, item), (8, item.rsplit(" ", 1)[0])]
+    found = contaminated(table(spark, rows), benchmark).collect()
+    assert sorted(map(tuple, found)) == [(5, 1, 30, 0, 8, 8), (7, 1, 0, 0, 8, 8)]
+
+
+def test_conversations_keep_three_limits(spark, tokenizers_dir):
+    """Turns of invented conversations."""
+    path = packing.tokenizer_path("byte_bpe_50k.tiktoken", tokenizers_dir)
+    turns = [(k, role, prose(k + n, 3 + k % 40)) for k in range(80) for n, role in enumerate(("user", "assistant", None))]
+    turns += [(90, "assistant", None), (91, "user", ""), (None, "user", "x"), (92, "user", prose(1, 2000))]
+    lengths = packing.conversation_lengths(spark.createDataFrame(turns, "conv_id long, role string, text string").repartition(3), path)
+    ids, sizes = packing.TokenIds(path), defaultdict(lambda: [0, 0])
+    for k, role, text in turns:
+        sizes[k][0] += len(ids.of(text or "")) // 4 + 1
+        sizes[k][1] += (len(ids.of(text or "")) // 4 + 1) * (role == "assistant")
+    assert {x.example_id: [x.n_tokens, x.loss_tokens] for x in lengths.collect()} == {k: x for k, x in sizes.items() if k is not None}
+    sequences = defaultdict(list)
+    for row in pack_examples(lengths, Limits(tokens=600, segments=4, loss_tokens=200)).collect():
+        sequences[row.sequence_id].append(row)
+    assert [x.example_id for x in sequences.pop(None)] == [92]
+    for rows in sequences.values():
+        rows.sort(key=lambda x: x.offset)
+        assert [x.offset for x in rows] == np.cumsum([0, *(sizes[x.example_id][0] for x in rows)])[:-1].tolist()
+        tokens, loss = np.sum([sizes[x.example_id] for x in rows], 0)
+        assert tokens <= 600 and loss <= 200 and len(rows) <= 4
+    assert sum(map(len, sequences.values())) == 82
+
+
 def test_a_benchmark_passage_between_rewritten_ones_is_found(spark):
     item = prose(700, 58).split()
     text = [f"new{k}" if 7 <= k < 19 or 39 <= k < 51 else word for k, word in enumerate(item)]
