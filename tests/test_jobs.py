@@ -184,3 +184,83 @@ def test_approximate_figures_stay_within_their_error(spark, source):
     row = jobs.approx_generation_quantiles(spark, folder).first().asDict()
     middle, high, top = [v for v in row.values() if isinstance(v, float)][:3]
     assert abs(middle - 1000) <= 20 and abs(high - 1800) <= 20 and abs(top - 1980) <= 20
+
+
+UTILITY, ALL_TYPES = "Utility producers", "Total all types of electricity generation"
+#: Invented figures with the cube's totals, a missing value, a missing area, and two rows that tie.
+MIXED = [
+    raw_row("2020-02", "Ontario", WIND, 10.0, vector="v1", line_no=2),
+    raw_row("2020-01", "Ontario", WIND, 20.0, vector="v1", line_no=3),
+    raw_row("2020-01", "Ontario", WIND, 5.0, vector="v0", line_no=4),
+    raw_row("2021-04", "Ontario", WIND, 30.0, vector="v1", line_no=5),
+    raw_row("2020-03", "Ontario", WIND, None, vector="v1", line_no=6, status=".."),
+    raw_row("2020-01", "Canada", WIND, 99.0, vector="v2", line_no=7),
+    raw_row("2020-01", "Alberta", ALL_TYPES, 99.0, vector="v3", line_no=8),
+    raw_row("2020-01", "Alberta", HYDRO, 99.0, vector="v4", producer_class=UTILITY, line_no=9),
+    raw_row("2020-03", "Alberta", HYDRO, -150000.0, vector="v5", line_no=10),
+    raw_row("2020-04", "Alberta", HYDRO, -150000.5, vector="v5", line_no=11),
+    raw_row("2019-12", None, HYDRO, 1.0, vector="v6", line_no=12),
+]
+IN_ORDER = [
+    ("Alberta", HYDRO, "2020-03-01", -150000.0, "v5"),
+    ("Alberta", HYDRO, "2020-04-01", -150000.5, "v5"),
+    ("Ontario", WIND, "2020-01-01", 5.0, "v0"),
+    ("Ontario", WIND, "2020-01-01", 20.0, "v1"),
+    ("Ontario", WIND, "2020-02-01", 10.0, "v1"),
+    ("Ontario", WIND, "2021-04-01", 30.0, "v1"),
+    (None, HYDRO, "2019-12-01", 1.0, "v6"),
+]
+
+
+def values_of(rows):
+    return [(x.region, x.source, str(x.date)[:10], x.generation_mwh, x.vector) for x in rows]
+
+
+def test_the_clean_table_is_sorted_and_counts_what_it_drops(spark, source, caplog):
+    folder = source(MIXED)
+    with caplog.at_level(logging.INFO, logger="genmart.jobs"):
+        rows = jobs.clean_generation(spark, folder).collect()
+    # Rows of one area, type and month may come in any order.
+    assert sorted(values_of(rows), key=IN_ORDER.index) == IN_ORDER
+    assert [(x.region, x.source, str(x.date)[:10]) for x in rows] == [x[:3] for x in IN_ORDER]
+    assert "8 rows after totals removed, 1 dropped for a missing measure, 7 kept" in caplog.text
+
+
+def test_positions_run_from_zero_with_ties_and_nulls_in_place(spark, source):
+    rows = sorted(jobs.canonical_sort(spark, source(MIXED)).collect(), key=lambda x: x.position)
+    assert [x.position for x in rows] == list(range(7))
+    assert values_of(rows) == IN_ORDER
+
+
+def test_the_preview_is_the_first_five_rows(spark, source):
+    rows = jobs.preview(spark, source(MIXED)).collect()
+    assert [x.position for x in rows] == [0, 1, 2, 3, 4]
+    assert values_of(rows) == IN_ORDER[:5]
+    assert jobs.preview(spark, source([])).count() == 0
+
+
+def test_rows_are_counted_at_each_stage(spark, source):
+    again = raw_row("2020-02", "Ontario", WIND, 11.0, vector="v1", delivery_id=2, landed_at=landed(9))
+    counts = {x.stage: x.n_rows for x in jobs.row_counts(spark, source([*MIXED, again])).collect()}
+    assert {k: counts[k] for k in ("raw_rows", "current_rows", "rollups_kept", "dropped_missing", "clean_rows")} == {
+        "raw_rows": 12, "current_rows": 11, "rollups_kept": 8, "dropped_missing": 1, "clean_rows": 7,
+    }
+    assert (counts["dim_source"], counts["dim_date"], counts["fact_rows"]) == (2, 6, 7)
+
+
+def test_only_values_below_the_bound_are_anomalies(spark, source):
+    assert values_of(jobs.anomaly_rows(spark, source(MIXED)).collect()) == [IN_ORDER[1]]
+
+
+def test_the_profile_counts_distinct_areas_and_types(spark, source):
+    (row,) = jobs.dataset_profile(spark, source(MIXED)).collect()
+    assert (row.n_rows, row.n_regions, row.n_sources) == (7, 2, 2)
+    assert (str(row.date_min)[:10], str(row.date_max)[:10]) == ("2019-12-01", "2021-04-01")
+
+
+def test_the_dashboard_keeps_gaps_and_whole_domains(spark, source):
+    folder = source(MIXED)
+    series = jobs.time_series(spark, folder).collect()
+    assert [(str(x.date)[:10], x.source, x.generation_mwh) for x in series] == [("2020-01-01", WIND, 25.0), ("2020-02-01", WIND, 10.0), ("2021-04-01", WIND, 30.0)]
+    assert [tuple(x) for x in jobs.source_domain(spark, folder).collect()] == [(0, HYDRO), (1, WIND)]
+    assert tuple(jobs.year_bounds(spark, folder).first()) == (2019, 2021)
