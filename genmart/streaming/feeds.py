@@ -5,7 +5,7 @@ deliveries), is drained with an available-now trigger in batches of a bounded nu
 of files, and keeps its progress in a checkpoint folder under the cluster's shared
 folder, so it can be stopped at any point and restarted. Sinks are exactly once: the
 raw ingest uses Spark's Parquet file sink (committed through its metadata log); the
-others keep stored tables, of which each micro-batch replaces the months it touches
+others keep Parquet tables, of which each micro-batch overwrites the months it touches
 (see `monthly`), or write small partial counts into a folder named by the batch id.
 """
 
@@ -23,7 +23,7 @@ from genmart.operators import current
 from genmart.session import materialize
 from genmart.sources import store
 from genmart.spec import DEFAULT_SPEC, Spec
-from genmart.streaming.monthly import STATE, MonthlyTable
+from genmart.streaming.monthly import merge_months, read_months, replace_months
 
 BATCH_COLUMN = "batch_id"
 #: A stop loses at most the work on so many files.
@@ -62,9 +62,11 @@ def _batch_writer(folder: str, build: Callable[[DataFrame], dict[str, DataFrame]
     return write
 
 
-def _read_batches(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
+def _read_batches(spark: SparkSession, folder: str, name: str, schema: T.StructType, with_batch: bool = False) -> DataFrame:
     """Rows of every batch folder of one output (empty if nothing was written yet)."""
     path = f"{folder}/{name}"
+    if with_batch:
+        schema = T.StructType([*schema, T.StructField(BATCH_COLUMN, T.LongType())])
     if not store.exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", path).parquet(path)
@@ -96,47 +98,81 @@ def upsert_current(spark: SparkSession, raw_path: str, root: str) -> DataFrame:
     table. The newest stays (landed_at, delivery_id, line_no), so a late, older delivery
     never overwrites a newer value and repeats change nothing.
     """
-    table = MonthlyTable(spark, f"{root}/table", {STATE: _CURRENT_SCHEMA}, current.merge_current)
-    stream = raw_stream(spark, raw_path)
-    drain(stream.writeStream.foreachBatch(lambda b, k: table.update(current.current_rows(b), k)), f"{root}/_progress")
-    return table.read().select(*current.CURRENT_COLUMNS)
+    table = f"{root}/table"
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        merge_months(current.current_rows(batch), table, _CURRENT_SCHEMA, current.merge_current)
+
+    drain(raw_stream(spark, raw_path).writeStream.foreachBatch(take), f"{root}/_progress")
+    return read_months(spark, table, _CURRENT_SCHEMA).select(*current.CURRENT_COLUMNS)
 
 
 # ---- landing activity per day ---------------------------------------------
 
 
-def _landed_series(rows: DataFrame) -> DataFrame:
-    """Rows per day, delivery and series; of raw rows or of such counts."""
-    return rows.groupBy("month", "window_start", "delivery_id", "vector").agg(F.sum("n_rows").alias("n_rows"))
+#: Deliveries that land later than this after the newest one reopen their day.
+LATENESS_DAYS = 31
+
+_LANDED_SCHEMA = T.StructType(
+    [
+        T.StructField("day", T.DateType()),
+        T.StructField("delivery_id", T.LongType()),
+        T.StructField("vector", T.StringType()),
+        T.StructField("n_rows", T.LongType()),
+    ]
+)
+_DAY_FIGURES = ("n_rows", "n_deliveries", "n_series")
+_DAYS_SCHEMA = "month date, window_start timestamp, n_rows long, n_deliveries long, n_series long"
+
+
+def _landed_counts(batch: DataFrame) -> dict[str, DataFrame]:
+    days = batch.where("landed_at is not null").groupBy(utc_date("landed_at").alias("day"), "delivery_id", "vector")
+    return {"counts": days.agg(F.count(F.lit(1)).alias("n_rows"))}
+
+
+def _day_figures(counts: DataFrame) -> DataFrame:
+    figures = F.sum("n_rows").alias("n_rows"), F.count_distinct("delivery_id").alias("n_deliveries"), F.count_distinct("vector").alias("n_series")
+    start = F.timestamp_micros(F.unix_date("day").cast("long") * MICROS_PER_DAY)
+    return counts.groupBy("day").agg(*figures).select(F.trunc("day", "month").alias("month"), start.alias("window_start"), *_DAY_FIGURES)
 
 
-def _day_figures(rows: DataFrame) -> DataFrame:
-    series = rows.groupBy("month", "window_start", "vector").agg(F.sum("n_rows").alias("n_rows"))
-    deliveries = rows.select("window_start", "delivery_id").distinct().groupBy("window_start").agg(F.count("delivery_id").alias("n_deliveries"))
-    days = series.groupBy("month", "window_start").agg(F.sum("n_rows").alias("n_rows"), F.count("vector").alias("n_series"))
-    return days.join(deliveries, "window_start")
+def _fullest(days: DataFrame) -> DataFrame:
+    """Each day once; its figures can only grow."""
+    return days.groupBy("month", "window_start").agg(*[F.max(x).alias(x) for x in _DAY_FIGURES])
 
 
-def landing_windows(spark: SparkSession, raw_path: str, root: str) -> DataFrame:
+def landing_windows(spark: SparkSession, raw_path: str, root: str, lateness_days: int = LATENESS_DAYS) -> DataFrame:
     """Rows, distinct deliveries and distinct series per UTC day of landed_at.
 
-    Tumbling one-day windows start at UTC midnight. The figures of a day are stored at the end
-    of the micro-batch that brings its rows. Deliveries may land late without limit, so a day is
-    never closed for good: one that gets more rows is counted and stored anew.
+    Tumbling one-day windows start at UTC midnight. A day is closed, and its figures stored in
+    `root`/days, once a delivery has landed more than `lateness_days` after it. Rows that come even
+    later aren't dropped; they reopen their day, which is stored anew. The result has the closed
+    days and those still open when the stream is drained. Rows without landed_at are in no window.
     """
-    schemas = {
-        STATE: "month date, window_start timestamp, delivery_id long, vector string, n_rows long",
-        "days": "month date, window_start timestamp, n_rows long, n_deliveries long, n_series long",
-    }
-    table = MonthlyTable(spark, f"{root}/table", schemas, _landed_series, {"days": _day_figures})
+    folder, days = f"{root}/parts", f"{root}/days"
+    store_counts = _batch_writer(folder, _landed_counts)
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        day = F.timestamp_micros(F.unix_date(utc_date("landed_at")).cast("long") * MICROS_PER_DAY)
-        rows = batch.select(utc_month("landed_at").alias("month"), day.alias("window_start"), "delivery_id", "vector", F.lit(1).alias("n_rows"))
-        table.update(_landed_series(rows), batch_id)
+        store_counts(batch, batch_id)
+        counts = _read_batches(batch.sparkSession, folder, "counts", _LANDED_SCHEMA, with_batch=True)
+        new = F.col(BATCH_COLUMN) == batch_id
+        until, before = counts.where(F.col(BATCH_COLUMN) <= batch_id).agg(F.max("day"), F.max(F.when(~new, F.col("day")))).first()
+        if until is None:
+            return
+        ended = F.col("day") < F.lit(until) - F.expr(f"interval {lateness_days} days")
+        changed = counts.where(new).select("day").distinct()
+        if before is not None:  # days that had ended before are stored already, unless they get more rows
+            newly = F.col("day") >= F.lit(before) - F.expr(f"interval {lateness_days} days")
+            changed = changed.union(counts.where(newly).select("day")).distinct()
+            counts = counts.join(changed, "day", "left_semi")
+        merge_months(_day_figures(counts.where(ended)), days, _DAYS_SCHEMA, _fullest)
 
     drain(raw_stream(spark, raw_path).writeStream.foreachBatch(take), f"{root}/_progress")
-    return table.read("days").select("window_start", "n_rows", "n_deliveries", "n_series")
+    closed = read_months(spark, days, _DAYS_SCHEMA)
+    counts = _read_batches(spark, folder, "counts", _LANDED_SCHEMA)
+    newest = counts.agg(F.max("day")).first()[0]
+    still_open = counts.where(F.col("day") >= F.lit(newest) - F.expr(f"interval {lateness_days} days"))
+    return closed.unionByName(_day_figures(still_open)).select("window_start", *_DAY_FIGURES)
 
 
 # ---- quality metrics per delivery -----------------------------------------
@@ -180,6 +216,10 @@ def gate_metrics(spark: SparkSession, raw_path: str, root: str) -> DataFrame:
 ALERT_COLUMNS = ("vector", "month", "delivery_id", "prev_value", "new_value")
 REVISION_ALERT_RATIO = 0.10
 
+_SEQUENCE_SCHEMA = (
+    "vector string, month date, landed_at timestamp, delivery_id long, line_no int, value_mwh double, prev_value double"
+)
+
 
 def _sequence_rows(batch: DataFrame) -> DataFrame:
     """One row per delivered line of a series month (exact repeats once), NaN as null."""
@@ -191,86 +231,85 @@ def _lines_once(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["delivery_id", "line_no"])
 
 
-def alerts_from_sequences(rows: DataFrame, ratio: float = REVISION_ALERT_RATIO) -> DataFrame:
-    """Rows whose value moved by more than `ratio` of the previous value of their series month.
-
-    The previous value follows landing order (landed_at, delivery_id, line_no); both
-    values must be present and the previous one non-zero.
-    """
+def _with_previous(rows: DataFrame) -> DataFrame:
+    """Each line once, with the value before it in landing order (landed_at, delivery_id, line_no)."""
     order = Window.partitionBy("vector", "month").orderBy("landed_at", "delivery_id", "line_no")
-    prev = F.lag("value_mwh").over(order)
-    with_prev = rows.select("vector", "month", "delivery_id", prev.alias("prev_value"), F.col("value_mwh").alias("new_value"))
-    moved = (
-        F.col("prev_value").isNotNull()
-        & F.col("new_value").isNotNull()
-        & (F.col("prev_value") != 0)
-        & (F.abs(F.col("new_value") - F.col("prev_value")) > F.lit(ratio) * F.abs(F.col("prev_value")))
-    )
-    return with_prev.where(moved).select(*ALERT_COLUMNS)
+    return _lines_once(rows).withColumn("prev_value", F.lag("value_mwh").over(order))
 
 
-def revision_alerts(spark: SparkSession, raw_path: str, root: str) -> DataFrame:
-    """Revisions moving a series month's value by more than ten percent.
+def revision_alerts(spark: SparkSession, raw_path: str, root: str, ratio: float = REVISION_ALERT_RATIO) -> DataFrame:
+    """Revisions moving a series month's value by more than `ratio` of the previous value.
 
-    The stored state holds the values of each series month in landing order, so that a delivery
-    that arrives late takes its place among them. A micro-batch adds its lines, each once, and
-    stores the alerts of the months that it touches anew.
+    Both values must be present and the previous one non-zero. The stored table holds the values of
+    each series month in landing order, each with the one before it, so that a delivery that arrives
+    late takes its place among them.
     """
-    schemas = {
-        STATE: "vector string, month date, landed_at timestamp, delivery_id long, line_no int, value_mwh double",
-        "alerts": "vector string, month date, delivery_id long, prev_value double, new_value double",
-    }
-    table = MonthlyTable(spark, f"{root}/table", schemas, _lines_once, {"alerts": alerts_from_sequences})
-    stream = raw_stream(spark, raw_path)
-    drain(stream.writeStream.foreachBatch(lambda b, k: table.update(_sequence_rows(b), k)), f"{root}/_progress")
-    return table.read("alerts")
+    table = f"{root}/table"
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        merge_months(_sequence_rows(batch).withColumn("prev_value", F.lit(None).cast("double")), table, _SEQUENCE_SCHEMA, _with_previous)
+
+    drain(raw_stream(spark, raw_path).writeStream.foreachBatch(take), f"{root}/_progress")
+    moved = (F.col("prev_value") != 0) & (F.abs(F.col("value_mwh") - F.col("prev_value")) > F.lit(ratio) * F.abs("prev_value"))
+    return read_months(spark, table, _SEQUENCE_SCHEMA).where(moved).withColumnRenamed("value_mwh", "new_value").select(*ALERT_COLUMNS)
 
 
 # ---- late deliveries ------------------------------------------------------
 
 
+_CARRIED_SCHEMA = "vector string, month date, delivery_id long"
+_COUNTS_SCHEMA = "month date, delivery_id long, n_series_months long, n_first long"
+_REPORT_SCHEMA = (
+    "delivery_id long, landed_at timestamp, arrived_at timestamp, n_series_months long, n_revised long, lag_seconds long"
+)
+
+
 def late_delivery_report(spark: SparkSession, raw_path: str, arrivals: DataFrame, root: str) -> DataFrame:
     """Per delivery: the series months it carries and revises, and how far it lags the newest one seen.
 
     Deliveries arrive at their least `arrived_at` in `arrivals`, or else when they landed, in
     order of that time and delivery_id. A series month is revised if a delivery that arrived before
-    carries it too. The stored state has each series month of each delivery once, so repeated
-    lines, hand-overs and batches change nothing, nor does the order in which files are read.
+    carries it too. Each micro-batch counts the months that it touches anew and stores the report,
+    which has one row per delivery. Repeated lines, hand-overs and batches change nothing, nor does
+    the order in which files are read.
     """
-    carried = MonthlyTable(spark, f"{root}/carried", {STATE: "vector string, month date, delivery_id long"}, DataFrame.distinct)
-    folder = f"{root}/deliveries"
+    folder, carried, counts, report = (f"{root}/{name}" for name in ("deliveries", "carried", "counts", "report"))
+    handed_over = arrivals.groupBy("delivery_id").agg(F.min("arrived_at").alias("arrived_at"))
+    store_landed = _batch_writer(folder, lambda batch: {"landed": batch.groupBy("delivery_id").agg(F.max("landed_at").alias("landed_at"))})
+    landed_schema = T.StructType([T.StructField("delivery_id", T.LongType()), T.StructField("landed_at", T.TimestampType())])
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy("delivery_id").agg(F.max("landed_at").alias("landed_at")).write.mode("overwrite").parquet(
-            f"{folder}/landed/{BATCH_COLUMN}={batch_id}"
+        session = batch.sparkSession
+        store_landed(batch, batch_id)
+        landed = _read_batches(session, folder, "landed", landed_schema).groupBy("delivery_id").agg(F.max("landed_at").alias("landed_at"))
+        arrived = F.coalesce("arrived_at", "landed_at")
+        deliveries = materialize(landed.join(handed_over, "delivery_id", "left").withColumn("arrived_at", arrived))
+        rows = current.with_month(batch).select("vector", "month", "delivery_id")
+        before = store.read_latest(session, report, _REPORT_SCHEMA)
+        if before is not None:
+            # Where a known delivery's arrival has changed, all of its months are counted anew.
+            known = before.select("delivery_id", F.col("arrived_at").alias("known"))
+            moved = deliveries.join(known, "delivery_id").where(~F.col("arrived_at").eqNullSafe(F.col("known"))).select("delivery_id")
+            rows = rows.union(read_months(session, carried, _CARRIED_SCHEMA).join(moved, "delivery_id").select(*rows.columns))
+        merged = merge_months(rows.distinct(), carried, _CARRIED_SCHEMA, DataFrame.distinct)
+        replace_months(_carried_counts(merged, deliveries), counts)
+        totals = read_months(session, counts, _COUNTS_SCHEMA).groupBy("delivery_id").agg(
+            F.sum("n_series_months").alias("n_series_months"), F.sum(F.col("n_series_months") - F.col("n_first")).alias("n_revised")
         )
-        carried.update(current.with_month(batch).select("vector", "month", "delivery_id").distinct(), batch_id)
+        rows = _with_lag(deliveries).join(totals, "delivery_id", "left").fillna(0, ["n_series_months", "n_revised"])
+        store.publish_table(session, report, rows.select("delivery_id", "landed_at", "arrived_at", "n_series_months", "n_revised", "lag_seconds"))
 
     drain(raw_stream(spark, raw_path).writeStream.foreachBatch(take), f"{root}/_progress")
-    landed_schema = T.StructType([T.StructField("delivery_id", T.LongType()), T.StructField("landed_at", T.TimestampType())])
-    landed = _read_batches(spark, folder, "landed", landed_schema).groupBy("delivery_id").agg(F.max("landed_at").alias("landed_at"))
-    handed_over = arrivals.groupBy("delivery_id").agg(F.min("arrived_at").alias("arrived_at"))
-    deliveries = materialize(
-        landed.join(handed_over, "delivery_id", "left").withColumn("arrived_at", F.coalesce("arrived_at", "landed_at"))
-    )
-    return _with_lag(deliveries).join(_revised_counts(carried.read(), deliveries), "delivery_id", "left").select(
-        "delivery_id",
-        "landed_at",
-        "arrived_at",
-        F.coalesce("n_series_months", F.lit(0)).cast("long").alias("n_series_months"),
-        F.coalesce("n_revised", F.lit(0)).cast("long").alias("n_revised"),
-        "lag_seconds",
-    )
+    stored = store.read_latest(spark, report, _REPORT_SCHEMA)
+    return spark.createDataFrame([], _REPORT_SCHEMA) if stored is None else stored
 
 
-def _revised_counts(carried: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Per delivery, its series months and those that aren't the first of their kind."""
+def _carried_counts(carried: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per month and delivery, its series and those that no delivery brought before."""
     arrived = carried.join(deliveries.select("delivery_id", "arrived_at"), "delivery_id")
-    firsts = arrived.groupBy("vector", "month").agg(F.min(F.struct("arrived_at", "delivery_id")).getField("delivery_id").alias("delivery_id"))
-    firsts = firsts.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("n_first"))
-    counts = carried.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("n_series_months"))
-    revised = F.col("n_series_months") - F.coalesce("n_first", F.lit(0))
-    return counts.join(firsts, "delivery_id", "left").select("delivery_id", "n_series_months", revised.alias("n_revised"))
+    order = Window.partitionBy("vector", "month").orderBy("arrived_at", "delivery_id")
+    is_first = F.row_number().over(order) == 1
+    return arrived.withColumn("is_first", is_first).groupBy("month", "delivery_id").agg(F.count(F.lit(1)).alias("n_series_months"), F.count_if("is_first").alias("n_first"))
 
 
 def _with_lag(deliveries: DataFrame) -> DataFrame:

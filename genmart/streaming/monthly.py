@@ -1,82 +1,45 @@
-"""Stored tables that a stream keeps up to date, in one part per month.
+"""Parquet tables partitioned by month that a stream keeps up to date.
 
-A micro-batch rewrites only the months that it touches. Each batch ends with a list that names
-the folder of every month's newest part, so readers see a batch as a whole or not at all. A
-batch that is replayed starts from the list before it and counts nothing twice.
+A micro-batch rewrites the months that it touches by Spark's dynamic partition overwrite. Should it
+stop midway, the stream replays it, so merging the same rows again must change nothing.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from genmart.session import materialize
 from genmart.sources import store
 
-STATE = "state"
-#: Each month is written by so many tasks, so that none has to hold a whole month.
-TASKS_PER_MONTH = 8
 
+def read_months(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at `path`; empty if no batch has written it yet."""
+    if not store.exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
-class MonthlyTable:
-    """A table at `root` with a `month` column, and tables derived from it month by month.
 
-    `merge` collapses the union of stored and new rows; `derived` maps the names of further tables
-    to functions of the merged rows of whole months. `schemas` has the columns of all of them.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        schemas: dict[str, str],
-        merge: Callable[[DataFrame], DataFrame],
-        derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
-    ):
-        self.spark, self.root, self.schemas, self.merge, self.derived = spark, root, schemas, merge, derived or {}
-
-    def _parts(self, before: int | None = None) -> dict[str, str]:
-        """The folder of every month's newest part, after the last batch or the last one before `before`."""
-        lists = [int(name) for name in store.list_names(self.spark, f"{self.root}/batches") if name.isdigit()]
-        lists = [batch for batch in lists if before is None or batch < before]
-        if not lists:
-            return {}
-        return json.loads(self.spark.read.text(f"{self.root}/batches/{max(lists)}", wholetext=True).first()[0])
-
-    def _read(self, name: str, parts: dict[str, str]) -> DataFrame:
-        folders = [f"{folder}/{name}/part={month}" for month, folder in parts.items()]
-        if name != STATE:  # a month may have nothing to derive
-            held = {folder: set(store.list_names(self.spark, f"{folder}/{name}")) for folder in set(parts.values())}
-            folders = [f"{folder}/{name}/part={month}" for month, folder in parts.items() if f"part={month}" in held[folder]]
-        if not folders:
-            return self.spark.createDataFrame([], self.schemas[name])
-        return self.spark.read.schema(self.schemas[name]).parquet(*folders)
+def replace_months(rows: DataFrame, path: str) -> None:
+    """Store the rows in place of the months that they have; other months stay as they are."""
+    # Rebalancing gives small months one file each, and splits large ones over several tasks.
+    writer = rows.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("month").parquet(path)
 
-    def read(self, name: str = STATE) -> DataFrame:
-        """The rows of all months after the last batch."""
-        return self._read(name, self._parts())
 
-    def update(self, changes: DataFrame, batch_id: int) -> None:
-        """Merge the rows of a micro-batch into their months."""
-        parts = self._parts(batch_id)
+def merge_months(changes: DataFrame, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Merge new rows into their months of the table at `path`; return all rows of these months.
 
-        def save(rows: DataFrame, path: str) -> None:
-            spread = F.pmod(F.xxhash64(*rows.columns), F.lit(TASKS_PER_MONTH))
-            rows.repartition("month", spread).withColumn("part", F.col("month")).write.partitionBy("part").parquet(path)
-
-        def write(folder: str) -> None:
-            changes.write.parquet(f"{folder}/_changes")
-            new = self.spark.read.schema(self.schemas[STATE]).parquet(f"{folder}/_changes")
-            # There are as many months as the calendar has, however many rows.
-            touched = [str(row.month) for row in new.select("month").distinct().collect()]
-            old = self._read(STATE, {month: parts[month] for month in touched if month in parts})
-            save(self.merge(old.unionByName(new)), f"{folder}/{STATE}")
-            merged = self._read(STATE, dict.fromkeys(touched, folder))
-            for name, derive in self.derived.items():
-                save(derive(merged), f"{folder}/{name}")
-            parts.update(dict.fromkeys(touched, folder))
-
-        store.publish(self.spark, f"{self.root}/parts", write)
-        store.write_marker(self.spark, f"{self.root}/batches/{batch_id}", json.dumps(parts))
+    `merge` collapses the union of stored and new rows, and keeps some of each month.
+    """
+    changes = changes.persist()
+    # There are as many months as the calendar has, however many rows.
+    touched = [row.month for row in changes.select("month").distinct().collect()]
+    old = read_months(changes.sparkSession, path, schema).where(F.col("month").isin(touched))
+    # A table can't be overwritten while it is read, so the merged rows are stored first.
+    merged = materialize(merge(old.unionByName(changes)))
+    changes.unpersist()
+    replace_months(merged, path)
+    return merged

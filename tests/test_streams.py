@@ -59,7 +59,9 @@ def test_streams_survive_restarts_and_late_deliveries(spark, tmp_path):
         alerts = feeds.revision_alerts(spark, source, f"{state}/alerts")
         upserted = feeds.upsert_current(spark, source, f"{state}/current")
         metrics = feeds.gate_metrics(spark, source, f"{state}/gates")
-        days = feeds.landing_windows(spark, source, f"{state}/days")
+        days = feeds.landing_windows(spark, source, f"{state}/days", lateness_days=60)
+        closed = spark.read.parquet(f"{state}/days/days").orderBy("window_start").collect() if i else []
+        assert [x.window_start.month for x in closed] == [[], [2], [2, 5]][i]
 
     brute = _brute_force_alerts([(r[0], r[9], r[11], r[16], r[17], r[18]) for r in seen])
     got = sorted((a.vector, a.delivery_id, a.prev_value, a.new_value) for a in alerts.collect())
@@ -77,3 +79,23 @@ def test_streams_survive_restarts_and_late_deliveries(spark, tmp_path):
     per_day = {r.window_start: (r.n_rows, r.n_deliveries, r.n_series) for r in days.collect()}
     assert per_day[dt.datetime(2023, 2, 1)] == (3, 1, 2)
     assert per_day[dt.datetime(2023, 5, 1)] == (2, 1, 2)
+
+
+def test_the_stored_report_of_late_deliveries_follows_restarts(spark, tmp_path):
+    source, root = str(tmp_path / "raw"), str(tmp_path / "report")
+    schema = "delivery_id long, arrived_at timestamp"
+    # the third delivery landed on 1 May, but was handed over in September, after the one of August
+    arrivals = spark.createDataFrame([(2, landed(1, 9, 2023)), (2, landed(3, 9, 2023)), (9, landed(1))], schema)
+    expected = [{1: (2, 0, 0)}, {1: (2, 0, 0), 3: (2, 2, 0)}, {1: (2, 0, 0), 3: (2, 2, 0), 2: (1, 1, 92 * 86400)}]
+    for i, rows in enumerate(DELIVERIES):
+        _delivery(spark, rows, source, f"delivery={i}")
+        for _ in range(2):  # a restart without new files changes nothing
+            report = feeds.late_delivery_report(spark, source, arrivals, root)
+            assert {r.delivery_id: (r.n_series_months, r.n_revised, r.lag_seconds) for r in report.collect()} == expected[i]
+
+    # More of the first delivery lands after all others: it then revises what they brought, in months of other batches too.
+    late = raw_row("2024-02", "Ontario", "Wind turbine", 1.0, vector="v1", delivery_id=1, line_no=9, landed_at=landed(1, 12, 2023))
+    _delivery(spark, [late], source, "delivery=3")
+    report = feeds.late_delivery_report(spark, source, arrivals, root)
+    found = {r.delivery_id: (r.n_series_months, r.n_revised, r.lag_seconds) for r in report.collect()}
+    assert found == {1: (3, 2, 0), 3: (2, 0, 0), 2: (1, 1, 92 * 86400)}
