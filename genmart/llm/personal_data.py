@@ -9,6 +9,7 @@ digit or an @ can hold a span, so the rest of a text needs no scoring.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -22,8 +23,12 @@ from genmart.llm.components import checkpointed
 KINDS = ("email", "ip", "card", "phone")
 #: A span has at most this many atoms: runs of digits, runs of letters, and other characters.
 MAX_ATOMS = 24
+#: Spans are scored for so many first atoms at a time, so memory doesn't grow with the features of a long line.
+BLOCK_ATOMS = 2048
 #: The model learns from the stretches of so many documents with a pattern match and so many without.
 TRAINING_DOCUMENTS = 400
+#: Of each of them it takes so many stretches at most, of so many characters at most; all stretches are searched.
+TRAINING_STRETCHES, TRAINING_LENGTH = 50, 500
 #: A span that no pattern finds is added only if it scores this much better than plain text.
 MARGIN = 3.0
 
@@ -122,20 +127,33 @@ def _scores(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.nan_to_num(features @ weights, nan=-1e9)
 
 
-def best_spans(atoms: list[str], weights: np.ndarray) -> list[tuple[int, int, int, float]]:
-    """The spans (first atom, kind, end, score) that together score best; an atom outside of any scores 0."""
-    n, scores = len(atoms), _scores(span_features(atoms), weights)
-    kind, best = scores.argmax(-1), scores.max(-1)
-    total, back = np.zeros(n + 1), np.zeros(n + 1, np.int64)
-    for end in range(1, n + 1):
-        lengths = np.arange(1, min(MAX_ATOMS, end) + 1)
-        values = total[end - lengths] + best[end - lengths, lengths - 1]
-        k = int(values.argmax())
-        total[end], back[end] = (values[k], lengths[k]) if values[k] > total[end - 1] else (total[end - 1], 0)
+def best_spans(text: str, weights: np.ndarray) -> list[tuple[int, int, int, float]]:
+    """The spans (start, kind, end, score) that together score best; an atom outside of any scores 0."""
+    places = np.fromiter(itertools.chain([0], (x.end() for x in _ATOM.finditer(text))), np.int64)
+    n = len(places) - 1
+    # For each end, the best sum so far, and the length, kind and score of the span that ends there, if any.
+    total, lengths, kinds, scores = np.full(n + 1, -np.inf), np.zeros(n + 1, np.int8), np.zeros(n + 1, np.int8), np.zeros(n + 1, np.float32)
+    total[0] = 0
+    for begin in range(0, n, BLOCK_ATOMS):
+        # Features look at one atom before a span and one after it.
+        left, end = max(begin - 1, 0), min(begin + BLOCK_ATOMS, n)
+        atoms = _ATOM.findall(text, places[left], places[min(end + MAX_ATOMS, n)])
+        found = _scores(span_features(atoms), weights)[begin - left : end - left]
+        kind, best = found.argmax(-1), found.max(-1)
+        for first in range(begin, end):
+            if first and total[first] <= total[first - 1]:
+                total[first], lengths[first] = total[first - 1], 0
+            ends = slice(first + 1, min(first + MAX_ATOMS, n) + 1)
+            gained = best[first - begin, : ends.stop - ends.start]
+            better = np.flatnonzero(total[first] + gained >= total[ends])
+            at = first + 1 + better
+            total[at], lengths[at], kinds[at], scores[at] = total[first] + gained[better], better + 1, kind[first - begin, better], gained[better]
+    if n and total[n] <= total[n - 1]:
+        lengths[n] = 0
     spans, end = [], n
     while end:
-        if length := int(back[end]):
-            spans.append((end - length, int(kind[end - length, length - 1]), end, float(best[end - length, length - 1])))
+        if length := int(lengths[end]):
+            spans.append((int(places[end - length]), int(kinds[end]), int(places[end]), float(scores[end])))
         end -= length or 1
     return spans[::-1]
 
@@ -196,7 +214,9 @@ def personal_data(documents: DataFrame) -> DataFrame:
     too) and `n_added` (spans of the model alone). Spans are `kind:start:end` by start, then kind,
     joined by commas; positions count code points. A span of the model that touches a match is left
     out. The model learns from the matches and from phone numbers without their plus sign, in a
-    sample of TRAINING_DOCUMENTS with matches and as many without, chosen by a hash of their text.
+    sample of TRAINING_DOCUMENTS with matches and as many without, chosen by a hash of their text,
+    and there from TRAINING_STRETCHES of up to TRAINING_LENGTH characters. Every stretch is searched,
+    however long it is.
     """
     span = "array<struct<start: long, kind: long, end: long>>"
 
@@ -212,13 +232,13 @@ def personal_data(documents: DataFrame) -> DataFrame:
 
     scanned = documents.select("doc_id", "text").mapInArrow(scan, f"doc_id long, spans {span}, parts array<struct<at: long, part: string>>")
     scanned = checkpointed(scanned)
-    useful = scanned.where("size(parts) > 0").select("spans", F.slice("parts", 1, 50).alias("parts"), F.xxhash64("parts").alias("order"))
+    useful = scanned.where("size(parts) > 0").select("spans", F.slice("parts", 1, TRAINING_STRETCHES).alias("parts"), F.xxhash64("parts").alias("order"))
     examples = []
     for matched in (True, False):
         rows = useful.where((F.size("spans") > 0) == matched).orderBy("order", F.size("spans")).limit(TRAINING_DOCUMENTS).collect()
         for row in rows:
             for at, text in row.parts:
-                if len(text) <= 500:
+                if len(text) <= TRAINING_LENGTH:
                     inside = [(x.start - at, x.kind, x.end - at) for x in row.spans if at <= x.start and x.end <= at + len(text)]
                     examples.append(_example(text, inside))
                     if len(inside) == 1 and inside[0][1] == 3:
@@ -234,10 +254,8 @@ def personal_data(documents: DataFrame) -> DataFrame:
                 taken = _merged(base)
                 added = []
                 for part in parts:
-                    atoms = _ATOM.findall(part["part"])
-                    places = part["at"] + np.cumsum([0, *map(len, atoms)])
-                    for first, kind, end, score in best_spans(atoms, weights.value):
-                        start, stop = int(places[first]), int(places[end])
+                    for start, kind, stop, score in best_spans(part["part"], weights.value):
+                        start, stop = part["at"] + start, part["at"] + stop
                         k = np.searchsorted(taken[:, 1], start, "right")
                         if score >= MARGIN and (k == len(taken) or taken[k, 0] >= stop):
                             added.append((start, kind, stop))

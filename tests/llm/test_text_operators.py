@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import defaultdict
 from math import log10
@@ -210,6 +212,35 @@ def test_the_model_adds_phones_without_a_plus(spark):
     assert personal_data.personal_data(table(spark, [])).count() == 0
 
 
+def test_spans_are_the_best_in_blocks_of_any_size(monkeypatch):
+    made = random.Random(8)
+    weights = np.random.default_rng(3).normal(-0.3, 1, (personal_data.span_features(["0"]).shape[-1], 4))
+    for _ in range(40):
+        text = "".join(made.choices(["1", "22", "300", ".", "@", "ab", " ", "-", "+", "(", ")"], k=made.randrange(1, 90)))
+        atoms = re.findall(r"[0-9]+|[A-Za-z]+|.", text)
+        scores = np.nan_to_num(personal_data.span_features(atoms) @ weights, nan=-1e9).max(-1)
+        best = [0.0]  # over all ways to part the first atoms into spans and single atoms
+        for end in range(1, len(atoms) + 1):
+            best.append(max([best[-1], *(best[end - k] + scores[end - k, k - 1] for k in range(1, min(personal_data.MAX_ATOMS, end) + 1))]))
+        found = []
+        for size in (1, 7, 2048):
+            monkeypatch.setattr(personal_data, "BLOCK_ATOMS", size)
+            found.append(personal_data.best_spans(text, weights))
+        assert found[0] == found[1] == found[2]
+        assert sum(x[3] for x in found[0]) == pytest.approx(best[-1], abs=1e-4)
+        assert all(x[2] <= y[0] for x, y in itertools.pairwise(found[0]))
+
+
+def test_one_long_line_of_numbers_takes_bounded_memory():
+    weights = np.zeros((personal_data.span_features(["0"]).shape[-1], 4)) - 1
+    text = "12 345 6.7 " * 3_000
+    tracemalloc.start()
+    assert personal_data.best_spans(text, weights) == []
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80e6
+
+
 def test_quality_is_learned(spark):
     made = random.Random(6)
     rows = [(k, prose(k, made.randrange(3, 200)) if k % 3 else "BUY!! NOW!! " * made.randrange(3, 80)) for k in range(600)]
