@@ -79,9 +79,13 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     characters are. A null text stays null, rows with a null doc_id stay as they are, and rows that
     repeat a document whole lose the same lines as it.
     """
-    gone = repeated_runs(documents).groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version")).agg(F.collect_set("line").alias("_gone"))
-    joined = documents.join(gone, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_version")), "left")
-    marked = F.transform(F.split("text", "\n"), lambda x, k: F.when(~F.array_contains("_gone", k), x))
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(marked, "\n"))
-    removed = F.coalesce(F.size("_gone"), F.lit(0)).cast("long")
-    return joined.withColumns({"text": text, "removed_lines": F.when(F.col("_gone").isNull(), 0).otherwise(removed).cast("long")}).drop("_doc", "_version", "_gone")
+    # Longer than any column of the documents, so none has this name.
+    own = "_" * (1 + max(map(len, documents.columns)))
+    doc, version, lines = (F.col(f"{own}{name}") for name in ("doc", "version", "lines"))
+    gone = repeated_runs(documents).groupBy(F.col("doc_id").alias(f"{own}doc"), F.col("version").alias(f"{own}version"))
+    gone = gone.agg(F.collect_set("line").alias(f"{own}lines"))
+    joined = documents.join(gone, (F.col("doc_id") == doc) & (F.xxhash64("text") == version), "left")
+    marked = F.transform(F.split("text", "\n"), lambda x, k: F.when(~F.array_contains(lines, k), x))
+    text = F.when(lines.isNull(), F.col("text")).otherwise(F.array_join(marked, "\n"))
+    removed = F.when(lines.isNull(), 0).otherwise(F.size(lines)).cast("long")
+    return joined.withColumns({"text": text, "removed_lines": removed}).drop(f"{own}doc", f"{own}version", f"{own}lines")

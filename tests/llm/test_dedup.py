@@ -194,3 +194,12 @@ def test_later_runs_of_lines_go(spark):
 def test_line_removal_runs_no_python(spark):
     plan = line_dedup.without_repeated_lines(table(spark, [(1, "a")]))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_columns_of_any_name_stay_when_lines_go(spark):
+    passage = "\n".join(f"the same passage of many words stands here too {k}" for k in range(12))
+    rows = [(1, f"first\n{passage}", "a", 1, None, 5), (2, f"second\n{passage}", "b", 2, "x", 5), (3, None, "c", 3, "y", 5)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, _doc string, _version int, _gone string, removed_lines int")
+    found = {x.doc_id: x for x in without_repeated_lines(documents).collect()}
+    assert [(x._doc, x._version, x._gone, x.removed_lines) for _, x in sorted(found.items())] == [("a", 1, None, 0), ("b", 2, "x", 12), ("c", 3, "y", 0)]
+    assert found[1].text == rows[0][1] and found[2].text == "second" and found[3].text is None
