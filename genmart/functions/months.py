@@ -35,16 +35,12 @@ def is_valid_month(c) -> Column:
 def parse_month(c) -> Column:
     """First day of the month written as YYYY-M(M); null for anything else.
 
-    Built from the regex groups with make_date, so it never raises under ANSI mode.
+    Year and month are cut out by position once the text has matched, so it never raises under ANSI mode.
     """
     c = _col(c)
     return F.when(
         is_month_text(c),
-        F.make_date(
-            F.regexp_extract(c, MONTH_PATTERN, 1).cast("int"),
-            F.regexp_extract(c, MONTH_PATTERN, 2).cast("int"),
-            F.lit(1),
-        ),
+        F.make_date(F.substring(c, 1, 4).cast("int"), F.substring(c, 6, 2).cast("int"), F.lit(1)),
     )
 
 

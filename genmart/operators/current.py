@@ -106,8 +106,22 @@ def clean_from_current(current: DataFrame, spec: Spec = DEFAULT_SPEC) -> DataFra
 
 
 def current_clean(raw: DataFrame, spec: Spec = DEFAULT_SPEC) -> DataFrame:
-    """The clean table of the current cube (unordered; see canonical_order)."""
-    return clean_from_current(current_generation(raw), spec).select(*CLEAN_COLUMNS)
+    """The clean table of the current cube (unordered; see canonical_order).
+
+    As clean_from_current over current_generation. What a row adds to the table is settled before
+    the newest row is picked, so that totals and missing measures are sorted without their labels.
+    """
+    kept = keeps_detail_level("geo", "generation_type", "producer_class", spec) & ~is_missing("value_mwh")
+    detail = F.struct(
+        F.col("geo").alias("region"),
+        F.col("generation_type").alias("source"),
+        F.col("value_mwh").alias("generation_mwh"),
+    )
+    rows = with_month(raw).select(
+        "vector", F.col("month").alias("date"), F.when(kept, detail).alias("detail"), "landed_at", "delivery_id", "line_no"
+    )
+    newest = newest_per_key(rows, ("vector", "date")).where(F.col("detail").isNotNull())
+    return newest.select("date", "vector", "detail.*").select(*CLEAN_COLUMNS)
 
 
 def snapshot_diff(raw: DataFrame, t1: dt.datetime, t2: dt.datetime) -> DataFrame:

@@ -63,3 +63,26 @@ def test_revision_history_counts_repeats_once(spark):
     assert jan.n_values == 2 and jan.revised
     feb = hist[dt.date(2023, 2, 1)]
     assert feb.first_value == 1.0 and feb.latest_value is None and feb.revised
+
+
+def test_clean_rows_are_those_of_the_current_cube(spark):
+    raw = raw_frame(
+        spark,
+        [
+            raw_row("2023-01", "Ontario", "Wind turbine", 5.0, vector="v1", landed_at=landed(1)),
+            raw_row("2023-01", "Canada", "Wind turbine", 9.0, vector="v1", landed_at=landed(2)),
+            raw_row("2023-01", "Ontario", "Wind turbine", 5.0, vector="v2", landed_at=landed(1)),
+            raw_row("2023-01", "Ontario", "Wind turbine", float("nan"), vector="v2", landed_at=landed(2)),
+            raw_row("2023-1", None, None, -1.0, vector="v3", landed_at=landed(1)),
+        ],
+    )
+    clean = current.current_clean(raw)
+    expected = current.clean_from_current(current.current_generation(raw))
+    assert [tuple(r) for r in clean.collect()] == [(dt.date(2023, 1, 1), None, None, -1.0, "v3")]
+    assert clean.collect() == expected.select(*clean.columns).collect()
+
+
+def test_totals_are_sorted_without_their_labels(spark, capsys):
+    current.current_clean(_deliveries(spark)).explain("formatted")
+    sorts = [x for x in capsys.readouterr().out.split("\n\n") if ") Sort" in x]
+    assert sorts and not any("geo#" in x or "producer_class#" in x for x in sorts)
