@@ -273,7 +273,7 @@ def dim_source(spark, source_dir):
 
 
 def dim_date(spark, source_dir):
-    return star.dim_date(_clean(spark, source_dir))
+    return star.dim_date(materialize(_clean(spark, source_dir)))
 
 
 def fact_generation(spark, source_dir):

@@ -60,8 +60,13 @@ def dim_region(clean: DataFrame) -> DataFrame:
 
 
 def dim_source(clean: DataFrame) -> DataFrame:
-    """Distinct sources ranked by their first row (least region, then date)."""
-    firsts = clean.groupBy("source").agg(F.min(_nulls_last_key("region", "date")).alias("f"))
+    """Distinct sources ranked by their first row (least region, then date).
+
+    A least date is kept in a hash table, while a least struct has its rows sorted; so only one row
+    per source and region comes to the latter.
+    """
+    dates = clean.groupBy("source", "region").agg(F.min("date").alias("date"))
+    firsts = dates.groupBy("source").agg(F.min(_nulls_last_key("region", "date")).alias("f"))
     order = [
         F.asc("f.region_null"),
         F.asc("f.region"),
@@ -73,8 +78,16 @@ def dim_source(clean: DataFrame) -> DataFrame:
 
 
 def dim_date(clean: DataFrame) -> DataFrame:
-    """Distinct dates ranked by their first row, with calendar year and month."""
-    firsts = clean.groupBy("date").agg(F.min(_nulls_last_key("region", "source")).alias("f"))
+    """Distinct dates ranked by their first row, with calendar year and month.
+
+    The least region of each date is found among distinct pairs, and the least source among the
+    rows of that region, so that the clean rows are never sorted as a whole. Reads `clean` twice.
+    """
+    regions = clean.select("date", "region").distinct().groupBy("date").agg(F.min(_nulls_last_key("region")).alias("r"))
+    # Dates are months, so there are few.
+    regions = F.broadcast(regions.select(F.col("date").alias("_date"), F.col("r.region").alias("_region")))
+    first_rows = clean.join(regions, F.col("date").eqNullSafe(F.col("_date")) & F.col("region").eqNullSafe(F.col("_region")))
+    firsts = first_rows.groupBy("date").agg(F.min(_nulls_last_key("region", "source")).alias("f"))
     order = [
         F.asc("f.region_null"),
         F.asc("f.region"),

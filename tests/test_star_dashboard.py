@@ -75,3 +75,17 @@ def test_label_rounds_half_to_even(spark):
 
     got = [r.l for r in df.select(whole_number_label("x").alias("l")).collect()]
     assert got == ["2", "2", "1,234,567", "0"]
+
+
+def test_clean_rows_are_not_sorted_for_first_appearances(spark, capsys, monkeypatch):
+    numbered, dense_positions = [], star.dense_positions
+    monkeypatch.setattr(star, "dense_positions", lambda df, *rest: numbered.append(df) or dense_positions(df, *rest))
+    month, later = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    rows = [(later, "A", "Wind", 1.0, "v1"), (month, "A", "Wind", 1.0, "v1"), (month, None, "Gas", 1.0, "v2"), (None, "A", "Coal", 1.0, "v3"), (later, "B", None, 1.0, "v4")]
+    clean = spark.createDataFrame(rows, "date date, region string, source string, generation_mwh double, vector string")
+    assert [r.source for r in star.dim_source(clean).orderBy("source_id").collect()] == ["Coal", "Wind", None, "Gas"]
+    assert [r.date for r in star.dim_date(clean).orderBy("date_id").collect()] == [None, month, later]
+    for firsts in numbered:
+        firsts.explain()
+        nearest_to_rows = [x for x in capsys.readouterr().out.splitlines() if "Aggregate" in x][-1]
+        assert "HashAggregate" in nearest_to_rows
