@@ -8,7 +8,7 @@ import math
 import pytest
 from helpers import raw_frame, raw_row
 
-from genmart.operators import cleaning
+from genmart.operators import audit, cleaning
 
 
 def test_parse_month_report_flags_every_distinct_text(spark):
@@ -98,3 +98,17 @@ def test_clean_stats_count_bad_months_in_removed_rows(spark):
     ]
     stats = cleaning.clean_stats(raw_frame(spark, rows)).first()
     assert (stats.bad_months, stats.rows_in, stats.rows_dropped) == (1, 2, 1)
+
+
+def test_accepted_rows_keep_one_copy_and_are_dealt_out_before_sorting(spark, capsys):
+    rows = [
+        raw_row("2023-01", "Ontario", "Wind turbine", 1.0, delivery_id=1, line_no=2),
+        raw_row("2023-01", "Ontario", "Wind turbine", 1.0, delivery_id=1, line_no=2),
+        raw_row("2023-02", "Ontario", "Wind turbine", 2.0, delivery_id=1, line_no=3),
+        raw_row("2023-03", None, "Wind turbine", 3.0, delivery_id=1, line_no=4),
+    ]
+    accepted = audit.accepted_rows(raw_frame(spark, rows))
+    assert sorted((r.line_no, r.value_mwh) for r in accepted.collect()) == [(2, 1.0), (3, 2.0)]
+    accepted.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Sort" not in plan[plan.index("Exchange"):]
