@@ -83,7 +83,9 @@ def dim_date(clean: DataFrame) -> DataFrame:
     The least region of each date is found among distinct pairs, and the least source among the
     rows of that region, so that the clean rows are never sorted as a whole. Reads `clean` twice.
     """
-    regions = clean.select("date", "region").distinct().groupBy("date").agg(F.min(_nulls_last_key("region")).alias("r"))
+    # Spark leaves out a plain distinct() below a minimum; the condition on the count keeps it.
+    pairs = clean.groupBy("date", "region").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 0)
+    regions = pairs.groupBy("date").agg(F.min(_nulls_last_key("region")).alias("r"))
     # Dates are months, so there are few.
     regions = F.broadcast(regions.select(F.col("date").alias("_date"), F.col("r.region").alias("_region")))
     first_rows = clean.join(regions, F.col("date").eqNullSafe(F.col("_date")) & F.col("region").eqNullSafe(F.col("_region")))
