@@ -11,6 +11,7 @@ import tracemalloc
 import zlib
 from collections import defaultdict
 from math import log10
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -284,3 +285,22 @@ def test_rare_contexts_of_a_large_corpus_are_learned(spark, monkeypatch):
     monkeypatch.setattr(suffix_tree_lm, "COMMON_SHARE", 0.01)  # nearly all of the tree is joined
     joined = {x.doc_id: x.score for x in language_scores(table(spark, [*rows, *filler])).collect()}
     assert joined == pytest.approx({k: x.score for k, x in found.items()})
+
+
+def test_language_scores_store_only_what_the_result_reads(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("part-*"))
+    rows = [(k, prose(k % 7, 40)) for k in range(30)]
+    scores = language_scores(table(spark, rows))
+    assert len({x.parent for x in set(shared.rglob("part-*")) - before}) <= suffix_tree_lm.SHARES
+    assert scores.count() == 30
+
+
+def test_language_scores_of_rows_that_come_twice(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree_lm, "COMMON_SHARE", 0.01)  # nearly all of the tree is joined
+    rows = [(k, prose(k % 7, 40)) for k in range(30)]
+    found = language_scores(table(spark, [*rows, *rows, (None, rows[0][1]), (3, "other text")])).collect()
+    assert len(found) == 62
+    assert all(len({(x.n_known, round(x.score, 6)) for x in found if x.doc_id == k}) == 1 for k in range(30) if k != 3)
+    assert [x.held_out for x in found if x.doc_id is None] == [True]
+    assert len({x.score for x in found if x.doc_id == 3}) == 2
