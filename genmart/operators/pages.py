@@ -26,10 +26,10 @@ class Selection:
 _SELECTIONS = "selection int, region string, sources array<string>, year_from int, year_to int"
 
 
-def default_region(monthly: DataFrame, spec: Spec = DEFAULT_SPEC) -> Column:
+def default_region(labelled: DataFrame, spec: Spec = DEFAULT_SPEC) -> Column:
     """The region shown first: the preferred one if it has data, else the first by code point."""
     preferred = F.max(F.when(F.col("region") == spec.preferred_region, F.col("region")))
-    return monthly.agg(F.coalesce(preferred, F.min("region"))).scalar()
+    return labelled.agg(F.coalesce(preferred, F.min("region"))).scalar()
 
 
 def dashboard_pages(flat: DataFrame, selections: Sequence[Selection], spec: Spec = DEFAULT_SPEC) -> DataFrame:
@@ -38,15 +38,17 @@ def dashboard_pages(flat: DataFrame, selections: Sequence[Selection], spec: Spec
     `total_gwh`, `n_sources` and `n_months` have one row each, 0 where nothing is selected;
     `series` has one per source and month, `mix` one per source in the selection's latest year.
     Rows with a null region, source or date are never selected. The view is summed per region,
-    source and month before selections meet it, so a busy region costs each of them no more.
+    source and month before selections meet it, so a busy region costs each of them no more;
+    regions that nobody chose are left out.
     """
     labelled = flat.where("region is not null and source is not null and date is not null")
-    monthly = materialize(labelled.groupBy("region", "source", "date").agg(F.sum("generation_mwh").alias("mwh")))
     chosen = flat.sparkSession.createDataFrame(
         [(s.selection, s.region, None if s.sources is None else list(s.sources), s.year_from, s.year_to) for s in selections],
         _SELECTIONS,
     )
-    chosen = chosen.withColumn("region", F.coalesce("region", default_region(monthly, spec)))
+    chosen = materialize(chosen.withColumn("region", F.coalesce("region", default_region(labelled, spec))))
+    shown = labelled.join(chosen.select("region").distinct(), "region", "left_semi")
+    monthly = shown.groupBy("region", "source", "date").agg(F.sum("generation_mwh").alias("mwh"))
     year = F.year("date")
     selected = chosen.join(monthly, "region").where(
         (F.col("sources").isNull() | F.array_contains("sources", F.col("source")))

@@ -89,3 +89,16 @@ def test_clean_rows_are_not_sorted_for_first_appearances(spark, capsys, monkeypa
         firsts.explain()
         nearest_to_rows = [x for x in capsys.readouterr().out.splitlines() if "Aggregate" in x][-1]
         assert "HashAggregate" in nearest_to_rows
+
+
+def test_pages_store_only_the_regions_that_are_shown(spark, monkeypatch):
+    from genmart.operators import pages
+
+    stored, materialize = [], pages.materialize
+    monkeypatch.setattr(pages, "materialize", lambda df: stored.append(materialize(df)) or stored[-1])
+    flat = spark.range(400).selectExpr(
+        "date'2020-01-01' date", "2020 year", "1 month", "concat('Area ', 100 + id) region", "'Wind turbine' source", "1000.0D generation_mwh"
+    )
+    found = pages.dashboard_pages(flat, [pages.Selection(1), pages.Selection(2, region="Area 300")]).collect()
+    assert {(r.selection, r.value) for r in found if r.panel == "total_gwh"} == {(1, 1.0), (2, 1.0)}
+    assert sum(df.count() for df in stored) == 4
