@@ -2,11 +2,10 @@
 
 Revised figures arrive as new deliveries, never as edits, so the published value of
 a series (vector) for a month is the one of the newest delivery: greatest landed_at,
-then delivery_id, then line_no. The newest row is picked with a row_number() = 1
-filter, which Spark plans as a partial group limit before the shuffle and a final
-one after it: each map task sends at most one row per series month, so exact
-repeats and re-deliveries collapse before they move, and a series with very many
-re-deliveries never needs its rows together in one task.
+then delivery_id, then line_no. A series month comes once in most deliveries, and a
+delivery fills whole files, so few rows could be left out before they move. They are
+dealt out by series month first and sorted only then: a task sorts its share of the
+series months instead of all that it reads.
 """
 
 from __future__ import annotations
@@ -45,10 +44,11 @@ def with_month(raw: DataFrame) -> DataFrame:
 
 def newest_per_key(rows: DataFrame, keys: tuple[str, ...] = ("vector", "month")) -> DataFrame:
     """The newest row (landed_at, delivery_id, line_no) of every key."""
-    order = Window.partitionBy(*keys).orderBy(
+    # Sorting compares the first 8 bytes at once. Those of a hash tell keys apart, those of series names don't.
+    order = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(
         F.desc("landed_at"), F.desc("delivery_id"), F.desc("line_no")
     )
-    return rows.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == 1).drop("_rank")
+    return rows.repartition(*keys).withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def current_rows(raw: DataFrame, at: dt.datetime | None = None) -> DataFrame:

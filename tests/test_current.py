@@ -37,6 +37,12 @@ def test_newest_delivery_wins_whatever_the_order(spark):
     assert feb.value_mwh is None
 
 
+def test_rows_are_dealt_out_by_series_month_before_sorting(spark, capsys):
+    current.current_clean(_deliveries(spark)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Sort" not in plan[plan.index("Exchange"):]
+
+
 def test_merge_is_idempotent_and_ignores_late_old_rows(spark):
     raw = _deliveries(spark)
     rows = current.current_rows(raw)
