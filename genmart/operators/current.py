@@ -105,23 +105,35 @@ def clean_from_current(current: DataFrame, spec: Spec = DEFAULT_SPEC) -> DataFra
     )
 
 
-def current_clean(raw: DataFrame, spec: Spec = DEFAULT_SPEC) -> DataFrame:
-    """The clean table of the current cube (unordered; see canonical_order).
+def newest_details(raw: DataFrame, spec: Spec = DEFAULT_SPEC) -> DataFrame:
+    """Per vector and date, what the newest row holds: a `detail` of labels and measure, null for totals.
 
-    As clean_from_current over current_generation. What a row adds to the table is settled before
-    the newest row is picked, so that totals and missing measures are sorted without their labels.
+    Totals are told before the newest row is picked, so that they are moved and sorted without their labels.
     """
-    kept = keeps_detail_level("geo", "generation_type", "producer_class", spec) & ~is_missing("value_mwh")
     detail = F.struct(
         F.col("geo").alias("region"),
         F.col("generation_type").alias("source"),
         F.col("value_mwh").alias("generation_mwh"),
     )
+    kept = keeps_detail_level("geo", "generation_type", "producer_class", spec)
     rows = with_month(raw).select(
         "vector", F.col("month").alias("date"), F.when(kept, detail).alias("detail"), "landed_at", "delivery_id", "line_no"
     )
-    newest = newest_per_key(rows, ("vector", "date")).where(F.col("detail").isNotNull())
-    return newest.select("date", "vector", "detail.*").select(*CLEAN_COLUMNS)
+    return newest_per_key(rows, ("vector", "date")).select("vector", "date", "detail")
+
+
+def clean_from_details(details: DataFrame) -> DataFrame:
+    """The clean table of the rows of `newest_details`: details with a measure."""
+    measured = details.where(F.col("detail").isNotNull() & ~is_missing("detail.generation_mwh"))
+    return measured.select("date", "vector", "detail.*").select(*CLEAN_COLUMNS)
+
+
+def current_clean(raw: DataFrame, spec: Spec = DEFAULT_SPEC) -> DataFrame:
+    """The clean table of the current cube (unordered; see canonical_order).
+
+    As clean_from_current over current_generation.
+    """
+    return clean_from_details(newest_details(raw, spec))
 
 
 def snapshot_diff(raw: DataFrame, t1: dt.datetime, t2: dt.datetime) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from genmart.functions.values import is_missing, keeps_detail_level, nan_to_null
+from genmart.functions.values import is_missing, nan_to_null
 from genmart.operators import current, star
 from genmart.session import materialize
 from genmart.spec import CLEAN_COLUMNS
@@ -59,15 +59,15 @@ def row_counts(raw: DataFrame) -> DataFrame:
     counts are counted on the tables themselves, so the law
     rollups_kept - dropped_missing = clean_rows = fact_rows is checked, not assumed.
     """
-    cube = materialize(current.current_generation(raw))
-    kept = keeps_detail_level("geo", "source", "producer_class")
+    cube = materialize(current.newest_details(raw))
+    kept, missing = F.col("detail").isNotNull(), is_missing("detail.generation_mwh")
     stages = cube.agg(
         F.count(F.lit(1)).alias("current_rows"),
         F.count_if(kept).alias("rollups_kept"),
-        F.count_if(kept & is_missing("value_mwh")).alias("dropped_missing"),
-        F.count_if(kept & ~is_missing("value_mwh")).alias("clean_rows"),
+        F.count_if(kept & missing).alias("dropped_missing"),
+        F.count_if(kept & ~missing).alias("clean_rows"),
     )
-    clean = current.clean_from_current(cube)
+    clean = current.clean_from_details(cube)
     regions, sources, dates = star.dim_region(clean), star.dim_source(clean), star.dim_date(clean)
     fact = star.fact_generation(clean, regions, sources, dates)
 

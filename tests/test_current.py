@@ -7,6 +7,7 @@ import datetime as dt
 from helpers import UTC, landed, raw_frame, raw_row
 
 from genmart.operators import current, revisions
+from genmart.plans import profile
 
 
 def _deliveries(spark):
@@ -43,6 +44,22 @@ def test_rows_are_dealt_out_by_series_month_before_sorting(spark, capsys):
     assert plan.count("Exchange") == 1 and "Sort" not in plan[plan.index("Exchange"):]
 
 
+def test_totals_are_sorted_without_labels_and_counted_by_stage(spark):
+    rows = [
+        raw_row("2023-01", "Ontario", "Wind turbine", 1.0, line_no=2, vector="a"),
+        raw_row("2023-01", "Ontario", "Wind turbine", float("nan"), line_no=3, vector="b"),
+        raw_row("2023-01", "Canada", "Wind turbine", 2.0, line_no=4, vector="c"),
+        raw_row("2023-01", "Canada", "Wind turbine", 2.0, line_no=4, vector="c"),
+    ]
+    raw = raw_frame(spark, rows)
+    assert {r.vector: r.detail and r.detail.region for r in current.newest_details(raw).collect()} == {"a": "Ontario", "b": "Ontario", "c": None}
+    stages = {r.stage: r.n_rows for r in profile.row_counts(raw).collect()}
+    assert stages == {
+        "raw_rows": 4, "current_rows": 3, "rollups_kept": 2, "dropped_missing": 1, "clean_rows": 1,
+        "dim_region": 1, "dim_source": 1, "dim_date": 1, "fact_rows": 1,
+    }
+
+
 def test_merge_is_idempotent_and_ignores_late_old_rows(spark):
     raw = _deliveries(spark)
     rows = current.current_rows(raw)
