@@ -174,4 +174,4 @@ def quarantined_lines(raw: DataFrame, spec: Spec = DEFAULT_SPEC, as_of: dt.date
 
 def accepted_rows(raw: DataFrame, spec: Spec = DEFAULT_SPEC, as_of: dt.date | None = None) -> DataFrame:
     """One copy of each line that fails for no reason but a repeated landing."""
-    return newest_per_key(raw.where(_failures(spec, as_of) == 0), ("delivery_id", "line_no"))
+    return newest_per_key(raw.where(_failures(spec, as_of) == 0), ("delivery_id", "line_no"), counted=raw)

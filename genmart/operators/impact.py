@@ -28,7 +28,8 @@ def refresh_impact(raw: DataFrame, arriving: DataFrame, spec: Spec = DEFAULT_SPE
     area label is removed from one region and added to the other. Nothing is stored.
     """
     old = current_rows(raw).select("vector", "month", F.struct("landed_at", "delivery_id", "line_no", "geo", "source", "producer_class", "value_mwh").alias("old"))
-    new = current_rows(arriving).select("vector", "month", F.struct("landed_at", "delivery_id", "line_no", "geo", "source", "producer_class", "value_mwh").alias("new"))
+    # Counting what arrives would read all archives once more; it is dealt out like the rows it is joined with.
+    new = current_rows(arriving, counted=raw).select("vector", "month", F.struct("landed_at", "delivery_id", "line_no", "geo", "source", "producer_class", "value_mwh").alias("new"))
     both = old.join(new, ["vector", "month"], "full_outer")
     order = [F.struct(f"{side}.landed_at", f"{side}.delivery_id", f"{side}.line_no") for side in ("old", "new")]
     newer = F.when(F.col("old").isNull() | (F.col("new").isNotNull() & (order[1] > order[0])), F.col("new")).otherwise(F.col("old"))

@@ -44,6 +44,15 @@ def test_rows_are_dealt_out_by_series_month_before_sorting(spark, capsys):
     assert plan.count("Exchange") == 1 and "Sort" not in plan[plan.index("Exchange"):]
 
 
+def test_large_tables_are_dealt_out_to_more_tasks(spark, monkeypatch):
+    setting = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    monkeypatch.setattr(current, "ROWS_PER_TASK", 2)
+    raw = raw_frame(spark, [raw_row("2023-01", "Ontario", "Wind turbine", 1.0, vector=f"v{k % 9}", line_no=k) for k in range(2 * setting + 6)])
+    newest = current.current_rows(raw)
+    assert newest.rdd.getNumPartitions() == setting + 3
+    assert newest.count() == 9 and current.current_clean(raw).count() == 9
+
+
 def test_totals_are_sorted_without_labels_and_counted_by_stage(spark):
     rows = [
         raw_row("2023-01", "Ontario", "Wind turbine", 1.0, line_no=2, vector="a"),
