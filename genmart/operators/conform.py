@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genmart.functions.months import parse_month
@@ -14,27 +14,44 @@ from genmart.operators.rollups import dimension_column
 from genmart.spec import CLEAN_COLUMNS, DEFAULT_SPEC, Spec
 
 
-def with_reasons(raw: DataFrame, spec: Spec = DEFAULT_SPEC, as_of: dt.date | None = None) -> DataFrame:
-    """Raw rows with `reasons`: why a row can't be published; empty for the others."""
+def _last_month(spec: Spec, as_of: dt.date | None) -> Column:
+    return F.add_months(F.lit(as_of or spec.as_of), spec.future_months_allowed)
+
+
+def _is_publishable(spec: Spec, as_of: dt.date | None) -> Column:
+    """True for rows without a reason against them, else false. Most rows are, so this reads each month once."""
+    in_time = parse_month("ref_date") <= _last_month(spec, as_of)
+    return F.coalesce(in_time, F.lit(False)) & ~F.coalesce(F.col("value_mwh") < spec.anomaly_threshold_mwh, F.lit(False))
+
+
+def publishable(raw: DataFrame, spec: Spec = DEFAULT_SPEC, as_of: dt.date | None = None) -> DataFrame:
+    """Raw rows with a month that isn't in the far future, and no value below the anomaly threshold."""
+    return raw.where(_is_publishable(spec, as_of))
+
+
+def set_aside(raw: DataFrame, spec: Spec = DEFAULT_SPEC, as_of: dt.date | None = None) -> DataFrame:
+    """The other raw rows, with `reasons`: why each can't be published."""
     month = parse_month("ref_date")
-    cutoff = F.add_months(F.lit(as_of or spec.as_of), spec.future_months_allowed)
-    return raw.withColumn("reasons", F.array_compact(F.array(
+    return raw.where(~_is_publishable(spec, as_of)).withColumn("reasons", F.array_compact(F.array(
         F.when(month.isNull(), F.lit("bad_month")),
         F.when(F.col("value_mwh") < spec.anomaly_threshold_mwh, F.lit("below_threshold")),
-        F.when(month > cutoff, F.lit("future_month")),
+        F.when(month > _last_month(spec, as_of), F.lit("future_month")),
     )))
 
 
-def conformed_clean(raw: DataFrame, geographies: DataFrame, members: DataFrame, spec: Spec = DEFAULT_SPEC) -> DataFrame:
+def conformed_clean(
+    raw: DataFrame, geographies: DataFrame, members: DataFrame, spec: Spec = DEFAULT_SPEC, counted: DataFrame | None = None
+) -> DataFrame:
     """The clean table of the current cube, with the labels that the published lists give.
 
     A coordinate holds the member ids of area, producer class and type. Only the newest row of
-    each series month is looked up. Delivered text stays where no member matches.
+    each series month is looked up. Delivered text stays where no member matches. `counted` is as in
+    newest_per_key.
     """
     rows = newest_per_key(with_month(raw).select(
         "vector", "month", "coordinate", "geo", "producer_class", F.col("generation_type").alias("source"),
         nan_to_null("value_mwh").alias("value_mwh"), "delivery_id", "landed_at", "line_no",
-    ))
+    ), counted=counted)
     ids = F.split("coordinate", r"\.")
     rows = rows.withColumns({f"id{k}": F.get(ids, F.lit(k)).try_cast("long") for k in range(3)})
     rows = rows.join(geographies.select(F.col("member_id").alias("id0"), F.col("GEO").alias("area")), "id0", "left")

@@ -61,6 +61,14 @@ def test_a_bad_newest_value_gives_way_to_the_one_before(spark, members, tmp_path
     assert star_load.latest_star(spark, str(tmp_path / "star")).flat().first().generation_mwh == 5.0
 
 
+def test_accepted_rows_need_no_list_of_reasons(spark, capsys):
+    raw = raw_frame(spark, [row("2020-01", "Ontario", WIND, v) for v in (5.0, None, float("nan"), -150001.0)] + [row(None, "A", WIND, -150001.0)])
+    assert conform.publishable(raw).count() == 3
+    assert sorted(r.reasons for r in conform.set_aside(raw).collect()) == [["bad_month", "below_threshold"], ["below_threshold"]]
+    conform.publishable(raw).explain()
+    assert "array" not in capsys.readouterr().out
+
+
 def test_impact_counts_what_a_refresh_would_change(spark):
     old = [
         raw_row("2020-01", "A", WIND, 1000.0, vector="v1"),
